@@ -14,7 +14,7 @@ from lexis.functions import text as tx
 from lexis.operators import metrics
 from lexis.operators.features import smooth_idf, l2_normalized_tfidf, term_counts
 from lexis.operators.sampling import hash_split, holdout
-from lexis.plans import tfidf_nb
+from lexis.plans import count_nb, tfidf_nb
 from lexis.session import materialize
 from lexis.sources.tables import latest_posts, post_examples, table
 
@@ -163,3 +163,116 @@ def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten held-out predictions with the smallest post_id (a top-k report)."""
     pred = naive_bayes_predict(spark, data_dir)
     return pred.orderBy("post_id").limit(10).select("post_id", "label", "prediction")
+
+
+# ---------------------------------------------------------------- count features
+
+def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(post_id, bucket, count) of filtered tokens in 10,000 hash buckets."""
+    from lexis.operators.features import hashed_counts
+
+    ex = examples(spark, data_dir)
+    counts = hashed_counts(ex, "post_id", tx.custom_stopword_tokens("text"), count_nb.NUM_BUCKETS)
+    return counts.select("post_id", F.col("term").alias("bucket"), "count")
+
+
+def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(bucket, doc_freq, idf) over all examples; idf is 0 below four documents."""
+    from lexis.operators.features import hashed_counts, min_df_idf
+
+    ex = examples(spark, data_dir)
+    counts = hashed_counts(ex, "post_id", tx.custom_stopword_tokens("text"), count_nb.NUM_BUCKETS)
+    idf = min_df_idf(counts, ex, count_nb.HASHED_MIN_DF)
+    return idf.select(F.col("term").alias("bucket"), "doc_freq", "idf")
+
+
+def pruned_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens in at least five posts, ranked by total count, at most 90,000."""
+    from lexis.operators.features import pruned_vocabulary as prune
+
+    ex = examples(spark, data_dir)
+    tokens = tx.drop_tokens(tx.nonword_tokens("text"), tx.LINK_STOPWORDS)
+    return prune(term_counts(ex, "post_id", tokens), 5, 90000)
+
+
+def hashed_tfidf_nb_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted F1 of hashed TF-IDF Naive Bayes on an 80/20 seeded split (seed 10)."""
+    return count_nb.hashed_tfidf_nb_eval(examples(spark, data_dir), "post_id")
+
+
+def bow_nb_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted F1 of Naive Bayes over a pruned vocabulary on an 80/20 split (seed 100)."""
+    return count_nb.bow_nb_eval(examples(spark, data_dir), "post_id")
+
+
+def naive_bayes_ml_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(label, term, log_prob, log_prior) of Naive Bayes on pruned counts, smoothed priors."""
+    tokens = tx.drop_tokens(tx.nonword_tokens("text"), tx.LINK_STOPWORDS)
+    _, _, model, classes = count_nb.vocabulary_counts_fit(examples(spark, data_dir), "post_id", 100, 0.8,
+                                                          tokens, 5, 90000)
+    return model.join(classes.select("label", "log_prior"), "label").select("label", "term", "log_prob", "log_prior")
+
+
+def bow_nb_auc_eval(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """ROC area of hard predictions of count Naive Bayes on a 70/30 split of 0/4 posts.
+
+    The positive class is the less frequent training label.  With ``show``
+    the job also prints ten test (label, prediction) pairs, untruncated.
+    """
+    ex = examples(spark, data_dir).where(F.col("label").isin(0, 4))
+    slim, pred, classes = count_nb.bow_nb_predictions(ex, "post_id", 42, 0.7, tx.nonword_tokens("text"),
+                                                       2, 262144)
+    scored = slim.where(F.col("split") == "test").select("post_id", "label").join(pred, "post_id")
+    if show:
+        scored.orderBy("post_id").select("label", "prediction").show(10, truncate=False)
+    # Positive: the less frequent training label (ties: the one ranked last).
+    positive = classes.orderBy(F.col("tie").desc()).limit(1).select(F.col("label").alias("pos"))
+    rows = scored.crossJoin(positive)
+    hit = F.col("prediction") == F.col("label")
+    is_pos = F.col("label") == F.col("pos")
+    recalls = rows.groupBy(is_pos.alias("p")).agg(F.avg(F.when(hit, 1.0).otherwise(0.0)).alias("recall"))
+    auc = recalls.agg(F.when(F.count(F.lit(1)) == 2, F.avg("recall")).alias("roc_auc"))
+    sizes = slim.agg(
+        F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("bigint").alias("train_rows"),
+        F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("bigint").alias("test_rows"))
+    return auc.crossJoin(sizes)
+
+
+# ---------------------------------------------------------------- model store and incremental counts
+
+def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the flagship model as a new version, reload the newest in a fresh session, score.
+
+    The returned predictions equal those of the in-memory model.
+    """
+    from lexis.session import new_run_dir
+    from lexis.sources import model_store
+
+    _, model = flagship_model(spark, data_dir)
+    root = new_run_dir(spark, "model-store")
+    classes = [r.label for r in model.classes.select("label").orderBy("label").collect()]
+    model_store.save(spark, root, "tfidf_naive_bayes", {"model": model.table()}, classes=classes)
+    fresh = spark.newSession()
+    stored = model_store.load(fresh, root)
+    reloaded = tfidf_nb.model_from_table(stored.tables["model"])
+    test = split_examples(fresh, data_dir).where(F.col("is_test"))
+    pred = tfidf_nb.predict(reloaded, test, "post_id")
+    return test.select("post_id", "label").join(pred, "post_id").select("post_id", "label", "prediction", "score")
+
+
+def nb_partial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes count state after applying one batch per UTC day of posting.
+
+    Each day's (label, word) counts and per-label document counts are one
+    batch; the merge is a sum, so folding the daily batches in date order is
+    a second aggregation over the per-day partial states.
+    """
+    from lexis.plans.streams import nb_state_table
+
+    ex = examples(spark, data_dir).withColumn("day", F.to_date("posted_at"))
+    daily_terms = ex.select("day", "label", F.explode(tx.words("text")).alias("term")) \
+        .groupBy("day", "label", "term").agg(F.count(F.lit(1)).alias("term_count"))
+    daily_docs = ex.groupBy("day", "label").agg(F.count(F.lit(1)).alias("docs"))
+    terms = daily_terms.groupBy("label", "term").agg(F.sum("term_count").alias("term_count"))
+    docs = daily_docs.groupBy("label").agg(F.sum("docs").alias("docs"))
+    return nb_state_table(terms, docs)

@@ -40,13 +40,18 @@ def post_examples(posts: DataFrame) -> DataFrame:
     return latest_posts(posts).where(F.col("text").isNotNull() & F.col("label").isNotNull())
 
 
+def clean_label(label):
+    """Lower-cased label with surrounding white space (spaces, tabs, newlines) removed."""
+    return F.lower(F.regexp_replace(label, r"^\s+|\s+$", ""))
+
+
 def mail_examples(emails: DataFrame) -> DataFrame:
     """One example per mail_id with a clean 'spam'/'ham' label.
 
     The document is subject, one space, body, with a null part taken as empty.
     Columns: mail_id, label, text.
     """
-    label = F.lower(F.trim(F.col("label")))
+    label = clean_label(F.col("label"))
     doc = F.concat(F.coalesce("subject", F.lit("")), F.lit(" "), F.coalesce("body", F.lit("")))
     return (
         emails.select("mail_id", label.alias("label"), doc.alias("text"))
