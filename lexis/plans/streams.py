@@ -289,3 +289,225 @@ def incident_stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
                [ScoreHandler(f"{root}/model", _incident_docs, "predictions", with_report=False)])
     out = spark.read.parquet(f"{root}/predictions").drop("batch_id")
     return out.select("line_id", "position", F.col("label").alias("category"), "prediction")
+
+
+# ---------------------------------------------------------------- linear models on the stream
+
+def _labelled(recs: DataFrame, labels: tuple | None = None) -> DataFrame:
+    out = recs.where(F.col("label").isNotNull() & F.col("text").isNotNull())
+    return out.where(F.col("label").isin(*labels)) if labels else out
+
+
+def _train_replace_handler(spark, new, batch_id, root):
+    from lexis.operators import linear as L
+    from lexis.operators.features import l2_normalized_tfidf, smooth_idf, term_counts
+
+    model_root = f"{root}/pa_models"
+    if batch_id in model_store.complete_versions(spark, model_root):
+        return
+    recs = _labelled(touched_seconds(spark, new, batch_id, root)).select("batch_start", "rid", "label", "text")
+    if recs.isEmpty():
+        return
+    keys = ["batch_start"]
+    counts = term_counts(recs, "rid", tx.words("text"), keys)
+    idf = smooth_idf(counts, recs, keys)
+    x = l2_normalized_tfidf(counts, idf, "rid", keys).withColumnRenamed("weight", "x")
+    weights = L.grouped_fit(x, recs, "rid", "batch_start", "pa", c=1.0, max_passes=1000)
+    model_store.save(spark, model_root, "passive_aggressive_per_second",
+                     {"weights": weights, "idf": idf.select("batch_start", "term", "idf")}, classes=[],
+                     version=batch_id)
+
+
+def stream_train_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit TF-IDF passive-aggressive per one-second batch, saving a version each time.
+
+    Returns the newest model's predictions for every record of the last batch.
+    """
+    from lexis.plans.linear_jobs import predict_ovr
+
+    root = new_run_dir(spark, "train-replace")
+    run_ingest(spark, lines_path(data_dir), root, [_train_replace_handler])
+    stored = model_store.load(spark, f"{root}/pa_models")
+    last = stored.tables["weights"].agg(F.max("batch_start")).first()[0]
+    weights = stored.tables["weights"].where(F.col("batch_start") == F.lit(last)).drop("batch_start")
+    idf = stored.tables["idf"].where(F.col("batch_start") == F.lit(last)).drop("batch_start")
+    docs = _labelled(sentiment(read_records(spark, root).drop("batch_id"))).where(F.col("batch_start") == F.lit(last))
+    x = tfidf_nb.document_weights(docs, "rid", idf).withColumnRenamed("value", "x")
+    pred = predict_ovr(x, docs.select("rid", "label"), weights, "rid")
+    return docs.select("rid", "line_id", "position", "label").join(pred, "rid").drop("rid")
+
+
+def unit_counts(docs: DataFrame, id_col: str) -> DataFrame:
+    """(id, term, x): word counts scaled to unit length; the words themselves are the features."""
+    from pyspark.sql import Window as W
+
+    counts = docs.select(id_col, F.explode(tx.words("text")).alias("term")).groupBy(id_col, "term") \
+        .agg(F.count(F.lit(1)).cast("double").alias("c"))
+    norm = F.sqrt(F.sum(F.col("c") * F.col("c")).over(W.partitionBy(id_col)))
+    return counts.select(id_col, "term", (F.col("c") / norm).alias("x"))
+
+
+class OnlineLinearHandler:
+    """Carries a linear model from micro-batch to micro-batch with one pass per batch."""
+
+    def __init__(self, rule: str):
+        self.rule = rule
+
+    def __call__(self, spark, new, batch_id, root):
+        from lexis.operators import linear as L
+
+        state_root = f"{root}/{self.rule}_state"
+        if batch_id in model_store.complete_versions(spark, state_root):
+            return
+        recs = _labelled(sentiment(new), (0, 4)).select("rid", "label", "text")
+        n = int(recs.count())
+        if n == 0:
+            return
+        prev = model_store.load(spark, state_root, below=batch_id)
+        weights = None if prev is None else prev.tables["weights"]
+        steps = 0 if prev is None else int(prev.manifest["params"].get("steps", 0))
+        x = unit_counts(recs, "rid")
+        new_weights = L.sharded_pass(x, recs, "rid", [0, 4], weights, self.rule, shards=L.shard_count(n),
+                                     step_offset=steps)
+        model_store.save(spark, state_root, f"online_{self.rule}", {"weights": new_weights}, classes=[0, 4],
+                         params={"steps": steps + n}, version=batch_id)
+
+
+def _online_linear(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
+    from lexis.plans.linear_jobs import predict_ovr
+
+    root = new_run_dir(spark, f"online-{rule}")
+    run_ingest(spark, lines_path(data_dir), root, [OnlineLinearHandler(rule)])
+    stored = model_store.load(spark, f"{root}/{rule}_state")
+    docs = _labelled(sentiment(read_records(spark, root).drop("batch_id")), (0, 4))
+    pred = predict_ovr(unit_counts(docs, "rid"), docs.select("rid", "label"), stored.tables["weights"], "rid")
+    return docs.select("rid", "line_id", "position", "label").join(pred, "rid").drop("rid")
+
+
+def stream_sgd_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hinge-loss SGD carried across micro-batches; final model's predictions for all 0/4 records."""
+    return _online_linear(spark, data_dir, "sgd")
+
+
+def stream_pa_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PA-I carried across micro-batches; final model's predictions for all 0/4 records."""
+    return _online_linear(spark, data_dir, "pa")
+
+
+class LinearScoreHandler:
+    """Scores each micro-batch with the newest saved linear model (weights and IDF)."""
+
+    def __init__(self, model_root: str):
+        self.model_root = model_root
+
+    def __call__(self, spark, new, batch_id, root):
+        from lexis.plans.linear_jobs import predict_ovr
+
+        stored = model_store.load(spark, self.model_root)
+        docs = sentiment(new).select("rid", "line_id", "position", "label", "text")
+        x = tfidf_nb.document_weights(docs, "rid", stored.tables["idf"]).withColumnRenamed("value", "x")
+        pred = predict_ovr(x, docs.select("rid", "label"), stored.tables["weights"], "rid")
+        out = docs.select("rid", "line_id", "position", "label").join(pred, "rid").drop("rid")
+        store.write_batch(out, f"{root}/predictions", batch_id)
+        scored = spark.read.parquet(f"{root}/predictions/batch_id={batch_id}").where(F.col("label").isNotNull())
+        store.write_batch(metrics.classification_report(scored), f"{root}/predictions_metrics", batch_id)
+
+
+def stream_linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every sentiment record with the saved hinge-loss model trained on 0/4 posts."""
+    from lexis.plans import linear_jobs
+
+    root = new_run_dir(spark, "score-linear")
+    _, model, train, _, x_train, _ = linear_jobs.training_features(spark, data_dir)
+    weights = linear_jobs.svm_model(x_train, train, model.idf, "post_id", [0, 4])
+    model_store.save(spark, f"{root}/model", "linear_svm", {"weights": weights, "idf": model.idf.select("term", "idf")},
+                     classes=[0, 4])
+    run_ingest(spark, lines_path(data_dir), root, [LinearScoreHandler(f"{root}/model")])
+    return spark.read.parquet(f"{root}/predictions").drop("batch_id")
+
+
+# ---------------------------------------------------------------- k-means on the stream
+
+class ClusterScoreHandler:
+    """Assigns each micro-batch's records to the newest saved k-means centres."""
+
+    def __init__(self, model_root: str):
+        self.model_root = model_root
+
+    def __call__(self, spark, new, batch_id, root):
+        from lexis.operators import sparse_kmeans as km
+
+        stored = model_store.load(spark, self.model_root)
+        centres = stored.tables["centres"]
+        docs = sentiment(new).select("rid", "line_id", "position", "label", "text")
+        x = tfidf_nb.document_weights(docs, "rid", stored.tables["idf"]).withColumnRenamed("value", "x")
+        clusters = spark.createDataFrame([(c,) for c in stored.manifest["classes"]], "cluster int")
+        assigned = km.assign(x, docs, centres, "rid", clusters)
+        out = docs.select("rid", "line_id", "position", "label").join(assigned, "rid") \
+            .select("line_id", "position", "label", F.col("cluster").cast("int").alias("cluster"))
+        store.write_batch(out, f"{root}/assignments", batch_id)
+        scored = spark.read.parquet(f"{root}/assignments/batch_id={batch_id}").where(F.col("label").isNotNull())
+        store.write_batch(metrics.classification_report(scored, prediction="cluster"), f"{root}/cluster_metrics", batch_id)
+
+
+def _save_kmeans(spark, root, idf, centres):
+    ids = sorted(r.cluster for r in centres.select("cluster").distinct().collect())
+    return model_store.save(spark, root, "kmeans", {"centres": centres, "idf": idf.select("term", "idf")}, classes=ids)
+
+
+def stream_cluster_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest saved eight-cluster TF-IDF k-means centre for every sentiment record."""
+    from lexis.plans import clusters
+
+    root = new_run_dir(spark, "score-clusters")
+    idf, centres, _ = clusters.kmeans_model(spark, data_dir)
+    _save_kmeans(spark, f"{root}/model", idf, centres)
+    run_ingest(spark, lines_path(data_dir), root, [ClusterScoreHandler(f"{root}/model")])
+    return spark.read.parquet(f"{root}/assignments").drop("batch_id")
+
+
+def _kmeans_accumulate_handler(spark, new, batch_id, root):
+    from lexis.operators import sparse_kmeans as km
+
+    state_root = f"{root}/kmeans_state"
+    version = batch_id + 1
+    if version in model_store.complete_versions(spark, state_root):
+        return
+    prev = model_store.load(spark, state_root, below=version)
+    centres, idf = prev.tables["centres"], prev.tables["idf"]
+    docs = sentiment(new).select("rid", "text")
+    x = tfidf_nb.document_weights(docs, "rid", idf).withColumnRenamed("value", "x")
+    clusters = centres.select("cluster", "count").distinct()
+    assigned = km.assign(x, docs, centres.select("cluster", "term", "weight"), "rid", clusters.select("cluster"))
+    m = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("m"))
+    sums = x.join(assigned, "rid").groupBy("cluster", "term").agg(F.sum("x").alias("s"))
+    cells = centres.select("cluster", "term", "weight").join(sums, ["cluster", "term"], "full") \
+        .fillna(0.0, subset=["weight", "s"])
+    counts = clusters.join(m, "cluster", "left").fillna(0, subset=["m"])
+    merged = cells.join(F.broadcast(counts), "cluster").select(
+        "cluster", "term",
+        ((F.col("count") * F.col("weight") + F.col("s")) / (F.col("count") + F.col("m"))).alias("weight"),
+        (F.col("count") + F.col("m")).cast("bigint").alias("count"))
+    merged = merged.where(F.col("weight") != 0)
+    model_store.save(spark, state_root, "minibatch_kmeans", {"centres": merged, "idf": idf},
+                     classes=prev.manifest["classes"], version=version)
+
+
+def stream_kmeans_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mini-batch k-means over the sentiment stream, starting from the posts' eight centres.
+
+    Each micro-batch assigns its records to the current centres and moves
+    every centre to the count-weighted mean of its old value and its new
+    members; centres and counts are saved per batch.  Returns the final
+    (cluster, term, weight, count).
+    """
+    from lexis.plans import clusters
+
+    root = new_run_dir(spark, "kmeans-accumulate")
+    idf, centres, _ = clusters.kmeans_model(spark, data_dir)
+    ids = sorted(r.cluster for r in centres.select("cluster").distinct().collect())
+    model_store.save(spark, f"{root}/kmeans_state", "minibatch_kmeans",
+                     {"centres": centres.withColumnRenamed("size", "count"), "idf": idf.select("term", "idf")},
+                     classes=ids, version=0)
+    run_ingest(spark, lines_path(data_dir), root, [_kmeans_accumulate_handler])
+    return model_store.load(spark, f"{root}/kmeans_state").tables["centres"]
