@@ -28,7 +28,8 @@ HASHED_MIN_DF = 4
 
 def split_rows(examples: DataFrame, id_col: str, seed: int, train_share: float, keys: Sequence[str] = ()) -> DataFrame:
     """(keys, id, label, text, split) with the seeded hash split."""
-    return hash_split(examples.select(*keys, id_col, "label", "text"), id_col, seed, train_share)
+    return hash_split(materialize(examples.select(*keys, id_col, "label", "text"), "examples"), id_col, seed,
+                      train_share)
 
 
 def _eval_rows(pred: DataFrame, slim: DataFrame, id_col: str, keys: list[str]) -> DataFrame:

@@ -29,7 +29,7 @@ def spam_model(spark: SparkSession, data_dir: str, holdout_fraction: float | Non
     if holdout_fraction is None:
         ex = materialize(ex.withColumn("is_test", F.lit(False)), "mail")
     else:
-        ex = materialize(holdout(ex, "mail_id", 42, holdout_fraction), "mail")
+        ex = holdout(materialize(ex, "mail"), "mail_id", 42, holdout_fraction)
     return ex, tfidf_nb.fit(ex.where(~F.col("is_test")), "mail_id")
 
 

@@ -29,7 +29,9 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Examples with ``is_test``: the fifth (rounded up) with the largest seeded hash."""
-    return materialize(holdout(examples(spark, data_dir), "post_id", HOLDOUT_SEED, 0.2))
+    # The examples are stored once; the hold-out's histogram passes then read
+    # only their post_id column.
+    return holdout(materialize(examples(spark, data_dir), "examples"), "post_id", HOLDOUT_SEED, 0.2)
 
 
 # ---------------------------------------------------------------- tokens

@@ -49,13 +49,15 @@ def fit(train: DataFrame, id_col: str, tokens: Column | None = None, keys: Seque
     """Fit on (keys, id, label, text) rows: smoothed IDF, unit-length TF-IDF, NB with n_c/N priors."""
     tokens = words("text") if tokens is None else tokens
     keys = list(keys)
-    counts = term_counts(train, id_col, tokens, keys)
-    idf = smooth_idf(counts, train, keys)
+    # Fitting is eager, as with a Spark ML estimator: the term counts and the
+    # model tables are computed once and stored, so later steps and scoring
+    # plans start from them instead of repeating the tokenisation.
+    labels = materialize(train.select(*keys, id_col, "label"), "labels")
+    counts = materialize(term_counts(train, id_col, tokens, keys), "counts")
+    idf = materialize(smooth_idf(counts, labels, keys), "idf")
     weights = l2_normalized_tfidf(counts, idf, id_col, keys).withColumnRenamed("weight", "value")
-    log_prob, classes = nb.fit(weights, train, idf, id_col, keys, alpha=alpha, prior="empirical", tie=tie)
-    # Fitting is eager, as with a Spark ML estimator: the three model tables
-    # are computed once and stored, so scoring plans start from them.
-    return TfidfNBModel(idf=materialize(idf), classes=materialize(classes), log_prob=materialize(log_prob),
+    log_prob, classes = nb.fit(weights, labels, idf, id_col, keys, alpha=alpha, prior="empirical", tie=tie)
+    return TfidfNBModel(idf=idf, classes=materialize(classes, "classes"), log_prob=materialize(log_prob, "model"),
                         keys=tuple(keys))
 
 
