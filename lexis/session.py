@@ -45,10 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="lexis-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    # spark.checkpoint.dir cannot be changed once the session runs; the
+    # checkpoint folder of the context is the one setting left to use.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lexis-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -12,10 +12,9 @@ def spark(tmp_path_factory):
 
     session = build_session("local[4]", app="lexis-tests", **{"spark.sql.shuffle.partitions": "4"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = str(tmp_path_factory.mktemp("shared"))
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
