@@ -5,6 +5,10 @@ They restate the jobs' definitions with plain window functions and joins;
 they are for testing on small tables, not for production runs.
 """
 
+# Unicode default full lower-casing of `text`: capital I with dot above becomes
+# "i" plus a combining dot, and a capital sigma ending a word becomes final sigma.
+_LOWER_TEXT = r"""lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)), '(\p{L})Σ(\P{L}|$)', '\1ς\2', 'g'))"""
+
 # Shared common table expressions: examples, hold-out, words, TF-IDF model.
 _PRELUDE = r"""
 WITH latest AS (
@@ -20,7 +24,7 @@ WITH latest AS (
 ), split AS (
   SELECT post_id, label, text, rn <= ceil(0.2 * n) AS is_test FROM ranked
 ), tokens AS (
-  SELECT post_id, label, is_test, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term FROM split
+  SELECT post_id, label, is_test, unnest(regexp_extract_all(""" + _LOWER_TEXT + r""", '[\p{L}\p{N}_]{2,}')) AS term FROM split
 ), counts AS (
   SELECT post_id, label, is_test, term, count(*) AS cnt FROM tokens GROUP BY ALL
 ), n_train AS (
@@ -109,3 +113,33 @@ DISTINCT_LABELS_SQL = "SELECT DISTINCT sentiment AS label FROM posts WHERE senti
 HASH_SPLIT_SQL = _PRELUDE.replace("'42:'", "'10:'") + """
 SELECT post_id, CASE WHEN h < 0.8 * 4294967296 THEN 'train' ELSE 'test' END AS split FROM hashed
 """
+
+_EXAMPLES = _PRELUDE.split("), hashed AS (")[0] + ")\n"
+
+INDEX_LABELS_SQL = _EXAMPLES + """
+SELECT label, (row_number() OVER (ORDER BY count(*) DESC, label::VARCHAR) - 1)::DOUBLE AS label_index,
+       count(*) AS examples
+FROM examples GROUP BY label
+"""
+
+LABEL_DISTRIBUTION_SQL = _EXAMPLES + """
+, lens AS (
+  SELECT label, length(text) AS len,
+         count(*) OVER (PARTITION BY label ORDER BY length(text) RANGE UNBOUNDED PRECEDING) AS at_most,
+         count(*) OVER (PARTITION BY label) AS n
+  FROM examples
+)
+SELECT label, max(n) AS examples, min(len) AS min_len,
+       min(len) FILTER (WHERE at_most * 100 >= 25 * n) AS p25,
+       min(len) FILTER (WHERE at_most * 100 >= 50 * n) AS p50,
+       min(len) FILTER (WHERE at_most * 100 >= 75 * n) AS p75,
+       max(len) AS max_len
+FROM lens GROUP BY label
+"""
+
+TERM_COUNTS_SQL = _EXAMPLES + r"""
+, tokens AS (
+  SELECT post_id, unnest(regexp_extract_all(""" + _LOWER_TEXT + r""", '[\p{L}\p{N}_]{2,}')) AS term FROM examples
+)
+SELECT post_id, term, count(*) AS count FROM tokens GROUP BY post_id, term
+"""
