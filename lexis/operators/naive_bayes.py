@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexis.operators.features import _join_keys
+from lexis.session import broadcast_small
 
 
 def class_table(examples: DataFrame, keys: Sequence[str] = (), prior: str = "empirical",
@@ -71,7 +72,7 @@ def fit(features: DataFrame, examples: DataFrame, vocabulary: DataFrame, id_col:
     # With scope keys the class table grows with the number of scopes, so the
     # join strategy is left to adaptive execution.
     grid = vocab.join(classes.select(*keys, "label"), keys) if keys \
-        else vocab.crossJoin(F.broadcast(classes.select("label")))
+        else vocab.crossJoin(broadcast_small(classes.select("label")))
     cells = grid.join(sums, keys + ["label", "term"], "left").fillna(0.0, subset=["s"])
     totals = sums.groupBy(*keys, "label").agg(F.sum("s").alias("total"))
     cells = cells.join(totals, keys + ["label"], "left").fillna(0.0, subset=["total"])
@@ -99,7 +100,7 @@ def predict(features: DataFrame, examples: DataFrame, model: DataFrame, classes:
         .groupBy(*keys, id_col, "label").agg(F.sum(F.col("value") * F.col("log_prob")).alias("dot"))
     base = examples.select(*keys, id_col).join(
         classes.select(*keys, "label", "log_prior", "tie"), keys) if keys else \
-        examples.select(id_col).crossJoin(F.broadcast(classes.select("label", "log_prior", "tie")))
+        examples.select(id_col).crossJoin(broadcast_small(classes.select("label", "log_prior", "tie")))
     scored = base.join(partial, keys + [id_col, "label"], "left") \
         .withColumn("score", F.col("log_prior") + F.coalesce(F.col("dot"), F.lit(0.0)))
     best = F.max(F.struct(F.round("score", 9).alias("r"), (-F.col("tie")).alias("t"),

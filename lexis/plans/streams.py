@@ -16,7 +16,7 @@ from lexis.functions import text as tx
 from lexis.operators import metrics
 from lexis.operators.sampling import holdout
 from lexis.plans import count_nb, incidents, mail, posts, tfidf_nb
-from lexis.session import new_run_dir
+from lexis.session import broadcast_small, new_run_dir
 from lexis.sources import envelopes as env
 from lexis.sources import model_store, store
 from lexis.streaming.ingest import read_records, read_rejects, run_ingest
@@ -484,7 +484,7 @@ def _kmeans_accumulate_handler(spark, new, batch_id, root):
     cells = centres.select("cluster", "term", "weight").join(sums, ["cluster", "term"], "full") \
         .fillna(0.0, subset=["weight", "s"])
     counts = clusters.join(m, "cluster", "left").fillna(0, subset=["m"])
-    merged = cells.join(F.broadcast(counts), "cluster").select(
+    merged = cells.join(broadcast_small(counts), "cluster").select(
         "cluster", "term",
         ((F.col("count") * F.col("weight") + F.col("s")) / (F.col("count") + F.col("m"))).alias("weight"),
         (F.col("count") + F.col("m")).cast("bigint").alias("count"))

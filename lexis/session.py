@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the library relies on.  Adaptive execution re-plans joins at run
 # time: it turns a sort-merge join into a broadcast join only once the real
@@ -68,3 +69,19 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Largest table the library hands to a broadcast join: class lists, cluster
+# centres and lookup tables stay far below it.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only once it is known to hold at most max_rows.
+
+    The check reads at most max_rows + 1 rows.  A larger table is returned
+    unmarked, so the join stays a shuffle join planned by adaptive execution.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
