@@ -57,7 +57,7 @@ def add_rank(scratch: Scratch, df: DataFrame, group: list[str], order: list[str]
             .select(*df.columns, (F.col("_at") + F.col("_shift")).alias("rank")))
 
 
-def connected(scratch: Scratch, edges: DataFrame) -> DataFrame:
+def connected(scratch: Scratch, edges: DataFrame, name: str = "roots") -> DataFrame:
     """Smallest id reachable from every node that has an edge.
 
     ``edges`` has long columns a and b; returns (node, root), where a root
@@ -77,12 +77,12 @@ def connected(scratch: Scratch, edges: DataFrame) -> DataFrame:
             out = found.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("u", "m"))
         return out.where("a <> b").distinct()
 
-    now = scratch.save(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges0")
+    now = scratch.save(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{name}0")
     mark, turn = None, 0
     while True:
         found = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(found) == mark:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
         mark, turn = tuple(found), turn + 1
-        now = scratch.save(handed(handed(now, True), False), f"edges{turn}")
-        scratch.drop(f"edges{turn - 1}")
+        now = scratch.save(handed(handed(now, True), False), f"{name}{turn}")
+        scratch.drop(f"{name}{turn - 1}")

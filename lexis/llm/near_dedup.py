@@ -137,23 +137,36 @@ class Sampler:
         self.r = draw.gamma(2, 1, size).astype(np.float32)
         self.log_c = np.log(draw.gamma(2, 1, size)).astype(np.float32)
         self.beta = draw.random(size, np.float32)
+        # Most features are rare and weigh 2, so their draws are worked out once.
+        self.rare = self.draws(np.arange(DRAWS), np.full(DRAWS, 2, np.float32))
+
+    def draws(self, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each feature and sample: how late it comes (the first is taken), and its level."""
+        r, beta = self.r[at], self.beta[at]
+        t = np.floor(np.log(weights)[:, None] / r + beta)
+        return self.log_c[at] - r * (t - beta + 1), t
 
     def bands(self, found: np.ndarray) -> np.ndarray:
         """A hash for each band of samples of a set of features."""
         least = np.full(BANDS * ROWS, np.inf, np.float32)
         sample = np.zeros(BANDS * ROWS, np.uint64)
+        every = np.arange(BANDS * ROWS)
         for i in range(0, len(found), 4096):  # bounds the memory for long texts
             part = found[i:i + 4096]
             at = (part >> np.uint32(6)) % np.uint32(DRAWS)
-            r, beta = self.r[at], self.beta[at]
-            t = np.floor(np.log(weight(part))[:, None] / r + beta)
-            a = self.log_c[at] - r * (t - beta + 1)
-            best = a.argmin(0)
-            every = np.arange(len(best))
-            a, t = a[best, every], t[best, every]
-            new = a < least
-            least = np.where(new, a, least)
-            sample = np.where(new, mixed((part[best].astype(np.uint64) << np.uint64(20)) + t.astype(np.int64).view(np.uint64)), sample)
+            late = self.rare[0][at]
+            common = np.flatnonzero((part & np.uint32(63)) != 63)
+            own = self.draws(at[common], weight(part[common]))
+            late[common] = own[0]
+            best = late.argmin(0)
+            level = self.rare[1][at[best], every]
+            if len(common):
+                place = np.searchsorted(common, best).clip(max=len(common) - 1)
+                level = np.where(common[place] == best, own[1][place, every], level)
+            late = late[best, every]
+            new = late < least
+            least = np.where(new, late, least)
+            sample = np.where(new, mixed((part[best].astype(np.uint64) << np.uint64(20)) + level.astype(np.int64).view(np.uint64)), sample)
         rows = sample.reshape(BANDS, ROWS) * (2 * np.arange(ROWS, dtype=np.uint64) + np.uint64(1))
         return mixed(rows.sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
@@ -184,6 +197,11 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return shared / (weight(every).sum(dtype=float) - shared)
 
 
+def feature_sets(signed: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, features) once for each of the ``keys``."""
+    return signed.select("key", "features").join(broadcast_small(keys), "key", "left_semi").groupBy("key").agg(F.max("features").alias("features"))
+
+
 def compare(scratch: Scratch, signed: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     """Add ``similar`` to pairs (a, b) of keys, from the texts' whole feature sets."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,14 +210,35 @@ def compare(scratch: Scratch, signed: DataFrame, pairs: DataFrame, name: str) ->
             yield pa.record_batch([b.column("a"), b.column("b"), pa.array(found, pa.float64())], ["a", "b", "similar"])
 
     pairs = scratch.save(pairs, f"{name}-pairs")
-    needed = broadcast_small(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    sets = scratch.save(signed.select("key", "features").join(needed, "key", "left_semi").groupBy("key").agg(F.max("features").alias("f")), f"{name}-sets")
+    sets = scratch.save(feature_sets(signed, pairs.select("a").union(pairs.select("b")).distinct()), f"{name}-sets")
     both = pairs.join(sets.toDF("a", "fa"), "a").join(sets.toDF("b", "fb"), "b")
     out = scratch.save(both.select("a", "b", "fa", "fb").mapInArrow(compared, "a long, b long, similar double"), name)
     scratch.drop(f"{name}-sets", f"{name}-pairs")
     return out
 
 
+def rarest(sets: DataFrame, similar: float) -> DataFrame:
+    """(key, part, feature, before, total): the rarest features of each text, as far as a link needs.
+
+    Take the features of two texts in one order, rare ones first.  If the
+    texts are at least ``similar``, a feature that they share comes before
+    either has spent 1 - similar of its weight.  ``before`` is the weight spent.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for key, part, raw in zip(b.column("key"), b.column("part"), b.column("features")):
+                f = np.frombuffer(raw.as_buffer(), np.uint32)
+                f = f[np.lexsort((f, 63 - (f & np.uint32(63))))]
+                w = weight(f).astype(float)
+                before = np.cumsum(w) - w
+                n = int(np.searchsorted(before, (1 - similar) * w.sum() + 1e-6, "right"))
+                yield pa.record_batch([
+                    pa.array([key.as_py()] * n, pa.int64()), pa.array([part.as_py()] * n, pa.int64()), pa.array(f[:n].astype(np.int64)),
+                    pa.array(before[:n]), pa.array(np.full(n, w.sum()))], ["key", "part", "feature", "before", "total"])
+
+    return sets.select("key", "part", "features").mapInArrow(cut, "key long, part long, feature long, before double, total double")
+
+
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """(doc_id, group_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -209,31 +248,35 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     without words are groups of their own.  Rows without a doc_id stay, and
     rows that repeat a kept doc_id all stay.
 
-    A band's texts are first compared with one of them only, the leader.
-    1 - similarity is a distance, so two texts whose distances to the leader
-    differ by more than a link allows need no comparison, and two that are
-    linked to the leader hang together already.  The other pairs are compared.
-    So a large group of copies costs one comparison for each text, and no link
-    within a band is lost.
+    A band's texts are first compared with one of them only, which is enough
+    for most copies.  Where a band still has texts of different groups, those
+    that can be linked are found by their rarest features: texts that share
+    one early enough are compared too.  So the work for a large group of
+    copies follows its size, not its square, and no link within a band is lost.
     """
     scratch = Scratch(docs.sparkSession, "near")
     signed = scratch.save(signed_texts(docs, common_weights(scratch, docs)), "signed")
     entries = signed.where("key is not null").select("key", F.explode("bands").alias("band")).distinct()
     leaders = entries.groupBy("band").agg(F.min("key").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = scratch.save(entries.join(leaders, "band").where("key <> leader"), "members")
-    first = compare(scratch, signed, members.select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct(), "first")
-
-    apart = 1 - similar + 1e-9
-    placed = scratch.save(members.join(first, (members.key == first.a) & (members.leader == first.b))
-                          .select("band", "key", (1 - F.col("similar")).alias("far")), "placed")
-    left, right = placed.where(F.col("far") > apart).toDF("band", "a", "far_a"), placed.toDF("band", "b", "far_b")
-    open_pairs = (left.join(right, "band").where((F.col("a") < F.col("b")) | (F.col("far_b") <= apart))
-                  .where((F.col("a") != F.col("b")) & (F.abs(F.col("far_a") - F.col("far_b")) <= apart))
-                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    second = compare(scratch, signed, open_pairs, "second")
-    roots = connected(scratch, first.union(second).where(F.col("similar") >= similar).select("a", "b"))
-
-    grouped = signed.select("doc_id", "key").join(broadcast_small(roots), F.col("key") == F.col("node"), "left").select("doc_id", F.coalesce("root", "key").alias("group"))
+    members = scratch.save(entries.join(leaders, "band"), "members")
+    first = compare(scratch, signed, members.where("key <> leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct(), "first")
+    links = first.where(F.col("similar") >= similar).select("a", "b")
+
+    roots = connected(scratch, links, "first-roots")
+    parts = members.join(broadcast_small(roots), members.key == roots.node, "left").select("band", "key", F.coalesce("root", "key").alias("part"))
+    mixed_bands = parts.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("band")
+    open_texts = scratch.save(parts.join(mixed_bands, "band", "left_semi").select("key", "part").distinct(), "open")
+    early = scratch.save(rarest(feature_sets(signed, open_texts.select("key")).join(open_texts, "key"), similar), "early")
+    a, b = early.toDF("a", "part_a", "feature", "before_a", "total_a"), early.toDF("b", "part_b", "feature", "before_b", "total_b")
+    shared = F.least(F.col("total_a") - F.col("before_a"), F.col("total_b") - F.col("before_b"))  # at most
+    likely = a.join(b, (a.feature == b.feature) & (F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b"))
+                    & (shared >= (similar - 1e-6) * (F.col("total_a") + F.col("total_b") - shared)))
+    second = compare(scratch, signed, likely.select("a", "b").distinct(), "second")
+    roots = connected(scratch, links.union(second.where(F.col("similar") >= similar).select("a", "b")), "roots")
+
+    grouped = scratch.save(signed.select("doc_id", "key").join(broadcast_small(roots), F.col("key") == F.col("node"), "left")
+                           .select("doc_id", F.coalesce("root", "key").alias("group")), "grouped")
+    scratch.drop("signed", "members", "open", "early")
     names = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     return (grouped.join(broadcast_small(scratch.save(names, "names")), "group", "left")
             .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))

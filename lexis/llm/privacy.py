@@ -115,22 +115,29 @@ def find_terms(text: Column, terms: Column) -> Column:
 def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT, threshold: float = DISCLOSED) -> DataFrame:
     """(value, terms): words that give a value away, from all texts.
 
-    ``found`` has (key, spans) and ``texts`` (key, text), where key stands for
-    a text, so copies count once.  A word must stand near the value in at
-    least ``support`` different texts.
+    ``texts`` has (key, text), where key stands for a text, so copies count
+    once; ``found`` has (key, text, spans) of the texts with personal data.  A
+    word must stand near the value in at least ``support`` different texts.
     """
     sights = (found.select("key", F.explode("spans").alias("s"))
               .select("key", F.col("s.value").alias("value"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("s.near"), F.lit(WORD), F.lit(0)))).alias("term")))
-    together = sights.groupBy("value", "term").agg(F.countDistinct("key").alias("n_both")).where(F.col("n_both") >= support)
     values = found.select("key", F.explode("spans.value").alias("value")).groupBy("value").agg(F.countDistinct("key").alias("n_value"))
-    known = broadcast_small(together.select("term").distinct())
-    words = texts.select("key", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    terms = words.join(known, "term", "left_semi").groupBy("term").agg(F.countDistinct("key").alias("n_term"))
-    total = broadcast_small(texts.agg(F.countDistinct("key").alias("n")))
-    shared = F.log(F.col("n_both") * F.col("n") / (F.col("n_value") * F.col("n_term")))
-    return (together.join(values, "value").join(terms, "term").crossJoin(total)
-            .where(shared >= threshold * F.log(F.col("n") / F.col("n_value")))
-            .groupBy("value").agg(F.sort_array(F.collect_set("term")).alias("terms")))
+    together = sights.groupBy("value", "term").agg(F.countDistinct("key").alias("n_both")).where(F.col("n_both") >= support)
+    total = texts.agg(F.countDistinct("key")).first()[0]
+
+    def disclosed(pairs: DataFrame, among: DataFrame) -> DataFrame:
+        """The pairs whose word gives the value away, going by the texts in ``among``."""
+        known = broadcast_small(pairs.select("term").distinct())
+        words = among.select("key", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
+        terms = words.join(known, "term", "left_semi").groupBy("term").agg(F.countDistinct("key").alias("n_term"))
+        shared = F.log(F.col("n_both") * total / (F.col("n_value") * F.col("n_term")))
+        return pairs.join(terms, "term").where(shared >= threshold * F.log(total / F.col("n_value"))).drop("n_term")
+
+    # More texts only make a word more common.  So words that are too common in
+    # the texts with personal data are settled before all texts are counted.
+    scratch = Scratch(found.sparkSession, "disclosed")
+    pairs = scratch.save(disclosed(scratch.save(together.join(values, "value"), "pairs"), found), "likely")
+    return disclosed(pairs, texts).groupBy("value").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def find_disclosures(scratch: Scratch, docs: DataFrame, whole: bool = True) -> DataFrame:
@@ -149,7 +156,7 @@ def find_disclosures(scratch: Scratch, docs: DataFrame, whole: bool = True) -> D
     if not whole:
         found = found.withColumn("text", F.when(F.size("spans") > 0, F.col("text")))
     found = scratch.save(found, "personal")
-    sighted = found.where(F.size("spans") > 0).select("_row", F.col("_key").alias("key"), "spans")
+    sighted = found.where(F.size("spans") > 0).select("_row", F.col("_key").alias("key"), "spans", "text")
     terms = scratch.save(disclosing_terms(sighted, docs.select(F.xxhash64(text).alias("key"), text.alias("text"))), "terms")
     by_row = (sighted.select("_row", F.explode("spans.value").alias("value")).join(broadcast_small(terms), "value")
               .groupBy("_row").agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("_terms")))
