@@ -199,7 +199,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def feature_sets(signed: DataFrame, keys: DataFrame) -> DataFrame:
     """(key, features) once for each of the ``keys``."""
-    return signed.select("key", "features").join(broadcast_small(keys), "key", "left_semi").groupBy("key").agg(F.max("features").alias("features"))
+    return signed.select("key", "features").join(broadcast_small(keys.toDF("key")), "key", "left_semi").groupBy("key").agg(F.max("features").alias("features"))
 
 
 def compare(scratch: Scratch, signed: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
