@@ -248,8 +248,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     without words are groups of their own.  Rows without a doc_id stay, and
     rows that repeat a kept doc_id all stay.
 
-    A band's texts are first compared with one of them only, which is enough
-    for most copies.  Where a band still has texts of different groups, those
+    A band's texts are first compared with the most central one only, which is
+    enough for most copies.  Where a band still has texts of different groups, those
     that can be linked are found by their rarest features: texts that share
     one early enough are compared too.  So the work for a large group of
     copies follows its size, not its square, and no link within a band is lost.
@@ -257,13 +257,18 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "near")
     signed = scratch.save(signed_texts(docs, common_weights(scratch, docs)), "signed")
     entries = signed.where("key is not null").select("key", F.explode("bands").alias("band")).distinct()
-    leaders = entries.groupBy("band").agg(F.min("key").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = scratch.save(entries.join(leaders, "band"), "members")
+    several = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared_bands = scratch.save(entries.join(several, "band"), "bands")
+    # The text that meets the most others is nearest to the middle of its group, so it leads.
+    central = shared_bands.groupBy("key").agg(F.sum("n").alias("met"))
+    leaders = shared_bands.select("band", "key").join(central, "key").groupBy("band").agg(F.max(F.struct("met", "key"))["key"].alias("leader"))
+    members = scratch.save(shared_bands.select("band", "key").join(leaders, "band"), "members")
     first = compare(scratch, signed, members.where("key <> leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct(), "first")
     links = first.where(F.col("similar") >= similar).select("a", "b")
 
-    roots = connected(scratch, links, "first-roots")
-    parts = members.join(broadcast_small(roots), members.key == roots.node, "left").select("band", "key", F.coalesce("root", "key").alias("part"))
+    # Texts that are linked to one leader hang together; this need not find all that do.
+    led = scratch.save(links.groupBy("a").agg(F.min("b").alias("led_by")), "led")
+    parts = members.join(broadcast_small(led), members.key == led.a, "left").select("band", "key", F.coalesce("led_by", "key").alias("part"))
     mixed_bands = parts.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("band")
     open_texts = scratch.save(parts.join(mixed_bands, "band", "left_semi").select("key", "part").distinct(), "open")
     early = scratch.save(rarest(feature_sets(signed, open_texts.select("key")).join(open_texts, "key"), similar), "early")
@@ -276,7 +281,7 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     grouped = scratch.save(signed.select("doc_id", "key").join(broadcast_small(roots), F.col("key") == F.col("node"), "left")
                            .select("doc_id", F.coalesce("root", "key").alias("group")), "grouped")
-    scratch.drop("signed", "members", "open", "early")
+    scratch.drop("signed", "bands", "members", "led", "open", "early")
     names = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     return (grouped.join(broadcast_small(scratch.save(names, "names")), "group", "left")
             .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
