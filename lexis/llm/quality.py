@@ -133,6 +133,8 @@ def fit_quality(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> dict:
     sets = examples.select("text", "label").mapInArrow(described, "f binary, label int")
     # Rows meet in a set order, so that the fit does not depend on how they arrive.
     one = sets.repartition(1).sortWithinPartitions(F.xxhash64("f"), "label").mapInArrow(fit, "w binary, bias double, slope double, centre double").first()
+    if one is None:  # no example at all
+        return {"w": np.zeros(BUCKETS, np.float32).tobytes(), "bias": 0.0, "slope": 1.0, "centre": 0.0}
     return one.asDict() | {"w": bytes(one.w)}
 
 
