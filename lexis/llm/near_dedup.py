@@ -277,7 +277,10 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     likely = a.join(b, (a.feature == b.feature) & (F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b"))
                     & (shared >= (similar - 1e-6) * (F.col("total_a") + F.col("total_b") - shared)))
     second = compare(scratch, signed, likely.select("a", "b").distinct(), "second")
-    roots = connected(scratch, links.union(second.where(F.col("similar") >= similar).select("a", "b")), "roots")
+    # A text hangs on its part already, so a link only has to join the two parts.
+    joined = (second.where(F.col("similar") >= similar).join(open_texts.toDF("a", "part_a"), "a").join(open_texts.toDF("b", "part_b"), "b")
+              .select(F.greatest("part_a", "part_b").alias("a"), F.least("part_a", "part_b").alias("b")).distinct())
+    roots = connected(scratch, links.union(joined), "roots")
 
     grouped = scratch.save(signed.select("doc_id", "key").join(broadcast_small(roots), F.col("key") == F.col("node"), "left")
                            .select("doc_id", F.coalesce("root", "key").alias("group")), "grouped")
