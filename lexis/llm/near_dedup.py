@@ -266,9 +266,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     first = compare(scratch, signed, members.where("key <> leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct(), "first")
     links = first.where(F.col("similar") >= similar).select("a", "b")
 
-    # Texts that are linked to one leader hang together; this need not find all that do.
-    led = scratch.save(links.groupBy("a").agg(F.min("b").alias("led_by")), "led")
-    parts = members.join(broadcast_small(led), members.key == led.a, "left").select("band", "key", F.coalesce("led_by", "key").alias("part"))
+    led = connected(scratch, links, "led")
+    parts = members.join(broadcast_small(led), F.col("key") == F.col("node"), "left").select("band", "key", F.coalesce("root", "key").alias("part"))
     mixed_bands = parts.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("band")
     open_texts = scratch.save(parts.join(mixed_bands, "band", "left_semi").select("key", "part").distinct(), "open")
     early = scratch.save(rarest(feature_sets(signed, open_texts.select("key")).join(open_texts, "key"), similar), "early")
@@ -284,7 +283,7 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     grouped = scratch.save(signed.select("doc_id", "key").join(broadcast_small(roots), F.col("key") == F.col("node"), "left")
                            .select("doc_id", F.coalesce("root", "key").alias("group")), "grouped")
-    scratch.drop("signed", "bands", "members", "led", "open", "early")
+    scratch.drop("signed", "bands", "members", "open", "early")
     names = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     return (grouped.join(broadcast_small(scratch.save(names, "names")), "group", "left")
             .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
