@@ -1,11 +1,12 @@
 """Decoding of the JSON envelope stream.
 
 A line is one JSON object from record key to record object.  Decoding stays
-inside the JVM: ``from_json`` parses the envelope into an ordered map of
-field maps, higher-order array functions resolve repeated record keys (the
-last record wins, at the place of the key's first appearance), and
-``explode`` yields one row per record.  Lines that are not envelopes are
-classified for the quarantine table instead of failing the job.
+inside the JVM.  ``from_json`` alone would lose the difference between "17" and
+17 and rewrite 1.50 as 1.5, so every string and number of a line is first
+marked with its type by two pattern replacements.  Repeated keys, of records
+and of fields, keep their last value at the place of their first appearance.
+Lines that are not envelopes are classified for the quarantine table instead
+of failing the job.
 """
 
 from __future__ import annotations
@@ -35,7 +36,10 @@ STRICT_JSON = {
 ENVELOPE_TYPE = "map<string,map<string,string>>"
 OBJECT_TYPE = "map<string,string>"
 FEATURES = 9
-INTEGER_TEXT = r"^-?[0-9]+$"
+
+# Possessive quantifiers keep the patterns linear on long lines.
+STRING = r'"((?:[^"\\]++|\\.)*+)"'
+NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
@@ -45,23 +49,36 @@ def unique_lines(lines: DataFrame) -> DataFrame:
         .select("line_id", F.col("f.topic").alias("topic"), "received_at", F.col("f.value").alias("value"))
 
 
-def _parsed(value: Column) -> tuple[Column, Column]:
-    env = F.from_json(value, ENVELOPE_TYPE, STRICT_JSON)
-    obj = F.from_json(value, OBJECT_TYPE, STRICT_JSON)
-    return env, obj
+def marked(value: Column) -> Column:
+    """A valid JSON text with its types marked: strings (and keys) start with s, numbers become strings that start with n."""
+    return F.regexp_replace(F.regexp_replace(value, STRING, '"s$1"'), NUMBER, '$1"n$2"')
+
+
+def plain(text: Column) -> Column:
+    """The value behind a marked one: string content, number as written, or JSON text."""
+    nested = F.regexp_replace(F.regexp_replace(text, r'(?<=[\[:,])"n([^"]*)"', "$1"), r'(?<=[\[{:,])"s', '"')
+    return F.when(text.rlike("^[sn]"), F.substr(text, F.lit(2))).when(text.rlike(r"^[\[{]"), nested).otherwise(text)
+
+
+def is_json(value: Column) -> Column:
+    """Whether ``value`` is exactly one JSON text.
+
+    ``from_json`` ignores what follows the first text, so the value is read as
+    the first of two array elements; the second is its own digest, which the
+    value cannot hold.
+    """
+    parts = F.from_json(F.concat(F.lit("["), value, F.lit(',"'), F.md5(value), F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == F.md5(value)), F.lit(False))
 
 
 def reject_reason(value: Column) -> Column:
     """'null', 'empty', 'invalid_json', 'not_envelope', or null for a valid envelope."""
-    env, obj = _parsed(value)
-    closed = F.rtrim(value).endswith("}")
-    all_objects = F.forall(F.map_values(env), lambda v: v.isNotNull())
-    any_json = F.expr("try_parse_json(value)").isNotNull()
+    values = F.map_values(F.from_json(marked(value), OBJECT_TYPE, STRICT_JSON))
+    objects = value.rlike(r"^\s*\{") & F.forall(values, lambda v: F.coalesce(v.startswith("{"), F.lit(False)))
     return (F.when(value.isNull(), "null")
             .when(value.rlike(r"^\s*$"), "empty")
-            .when(env.isNotNull() & closed & all_objects, F.lit(None).cast("string"))
-            .when((obj.isNotNull() & closed) | (env.isNotNull() & closed) | any_json, "not_envelope")
-            .otherwise("invalid_json"))
+            .when(~is_json(value), "invalid_json")
+            .when(~F.coalesce(objects, F.lit(False)), "not_envelope"))
 
 
 def with_reason(lines: DataFrame) -> DataFrame:
@@ -75,54 +92,67 @@ def rejects(lines: DataFrame) -> DataFrame:
         .select("line_id", "topic", "received_at", "reason", "value")
 
 
+def _last_of_each(found: Column, build) -> Column:
+    """``build(place, key, value)`` for each distinct key of a parsed object, in order of first appearance."""
+    keys, values = F.map_keys(found), F.map_values(found)
+
+    def last(key, place):
+        at = F.size(keys) - F.array_position(F.reverse(keys), key) + 1
+        return build(place, F.substr(key, F.lit(2)), F.element_at(values, at.cast("int")))
+
+    return F.transform(F.array_distinct(keys), last)
+
+
 def records(lines: DataFrame) -> DataFrame:
     """One row per distinct record key of every valid envelope.
 
     Columns: line_id, topic, received_at, position (0-based place of the key's
-    first appearance), record_key, fields (map of field name to JSON text, in
-    written order).
+    first appearance), record_key, fields (map of field name to ``text`` and
+    ``quoted``, whether it was a JSON string; in written order).
     """
-    env = F.from_json(F.col("value"), ENVELOPE_TYPE, STRICT_JSON)
-    valid = with_reason(lines).where(F.col("reason").isNull()).withColumn("_env", env)
-    keys = F.map_keys(F.col("_env"))
-    vals = F.map_values(F.col("_env"))
-
-    def last_record(k, i):
-        last = F.size(keys) - F.array_position(F.reverse(keys), k) + 1
-        return F.struct(i.alias("position"), k.alias("record_key"), F.element_at(vals, last.cast("int")).alias("fields"))
-
-    recs = F.transform(F.array_distinct(keys), last_record)
+    valid = with_reason(lines).where(F.col("reason").isNull()) \
+        .withColumn("_env", F.from_json(marked(F.col("value")), ENVELOPE_TYPE, STRICT_JSON))
+    recs = _last_of_each(F.col("_env"), lambda place, key, value: F.struct(
+        place.alias("position"), key.alias("record_key"), value.alias("found")))
+    fields = F.map_from_entries(_last_of_each(F.col("r.found"), lambda place, key, value: F.struct(
+        key.alias("key"), F.struct(plain(value).alias("text"), value.startswith("s").alias("quoted")).alias("value"))))
     return valid.select("line_id", "topic", "received_at", F.explode(recs).alias("r")) \
         .select("line_id", "topic", "received_at", F.col("r.position").cast("int").alias("position"),
-                F.col("r.record_key").alias("record_key"), F.col("r.fields").alias("fields"))
+                F.col("r.record_key").alias("record_key"), fields.alias("fields"))
+
 
+def _field(name: str) -> Column:
+    return F.try_element_at(F.col("fields"), F.lit(name))
 
-def _integer(text: Column) -> Column:
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+
+def _integer(field: Column) -> Column:
+    """The value of a JSON integer; null for anything else."""
+    return F.when(~field["quoted"] & field["text"].rlike("^-?[0-9]+$"), field["text"].try_cast("bigint"))
 
 
 def sentiment_rows(recs: DataFrame) -> DataFrame:
-    """Sentiment records bound by name: label from 'sentiment', text from 'tweet', record_id from 'id'."""
-    f = F.col("fields")
+    """Sentiment records bound by name: label from 'sentiment', text from 'tweet', record_id from 'id'.
+
+    A label may also be a string of decimal digits.
+    """
+    label = _field("sentiment")
+    digits = F.when(label["text"].rlike("^[0-9]+$"), label["text"].try_cast("bigint"))
     return recs.select("line_id", "position", "record_key", "received_at",
-                       _integer(F.try_element_at(f, F.lit("sentiment"))).alias("label"),
-                       F.try_element_at(f, F.lit("tweet")).alias("text"),
-                       _integer(F.try_element_at(f, F.lit("id"))).alias("record_id"))
+                       F.coalesce(_integer(label), digits).alias("label"),
+                       _field("tweet")["text"].alias("text"), _integer(_field("id")).alias("record_id"))
 
 
 def positional_rows(recs: DataFrame) -> DataFrame:
     """Record fields by written position as feature0..feature8 (names ignored)."""
     vals = F.map_values(F.col("fields"))
-    feats = [F.try_element_at(vals, F.lit(i + 1)).alias(f"feature{i}") for i in range(FEATURES)]
+    feats = [F.try_element_at(vals, F.lit(i + 1))["text"].alias(f"feature{i}") for i in range(FEATURES)]
     return recs.select("line_id", "topic", "position", *feats)
 
 
 def incident_rows(recs: DataFrame) -> DataFrame:
     """Incident records bound by name into typed columns."""
-    f = F.col("fields")
-
     def g(name):
-        return F.try_element_at(f, F.lit(name))
+        return _field(name)["text"]
 
     return recs.select(
         "line_id", "position",
