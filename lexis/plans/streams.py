@@ -367,8 +367,7 @@ class OnlineLinearHandler:
         weights = None if prev is None else prev.tables["weights"]
         steps = 0 if prev is None else int(prev.manifest["params"].get("steps", 0))
         x = unit_counts(recs, "rid")
-        new_weights = L.sharded_pass(x, recs, "rid", [0, 4], weights, self.rule, shards=L.shard_count(n),
-                                     step_offset=steps)
+        new_weights = L.fit_shards(x, recs, "rid", [0, 4], weights, self.rule, step_offset=steps)
         model_store.save(spark, state_root, f"online_{self.rule}", {"weights": new_weights}, classes=[0, 4],
                          params={"steps": steps + n}, version=batch_id)
 
