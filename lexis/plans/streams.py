@@ -33,17 +33,28 @@ def sentiment(records: DataFrame) -> DataFrame:
         .withColumn("rid", F.concat_ws(":", F.col("line_id").cast("string"), F.col("position").cast("string")))
 
 
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the newest micro-batch that wrote each key (re-computed keys replace older rows)."""
-    newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return df.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id")
+def touched_seconds(spark: SparkSession, new: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """All sentiment records (this and earlier micro-batches) of the seconds this batch touched.
+
+    A second is touched by a new record in it, or by a record that an earlier
+    delivery moves into or out of it.  The touched seconds are written down,
+    so that ``latest_seconds`` can tell which results still hold.
+    """
+    everything = sentiment(read_records(spark, root).where(F.col("batch_id") <= batch_id).drop("batch_id"))
+    seconds = sentiment(new).select("batch_start")
+    moved = store.read_batches(spark, f"{root}/moved")
+    if moved is not None:
+        now = moved.where(F.col("batch_id") == batch_id)
+        for column in ("received_at", "known_at"):
+            seconds = seconds.union(now.select(F.date_trunc("second", column)))
+    store.write_batch(seconds.distinct(), f"{root}/touched", batch_id)
+    return everything.join(spark.read.parquet(f"{root}/touched/batch_id={batch_id}"), "batch_start", "left_semi")
 
 
-def touched_seconds(spark: SparkSession, new: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """All sentiment records (this and earlier micro-batches) of the seconds this batch touched."""
-    seconds = sentiment(new).select("batch_start").distinct()
-    everything = read_records(spark, root).where(F.col("batch_id") <= batch_id).drop("batch_id")
-    return sentiment(everything).join(seconds, "batch_start", "left_semi")
+def latest_seconds(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Results of each second from the last micro-batch that touched it."""
+    last = spark.read.parquet(f"{root}/touched").groupBy("batch_start").agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(f"{root}/{name}").join(last, ["batch_start", "batch_id"], "left_semi").drop("batch_id")
 
 
 # ---------------------------------------------------------------- ingest tables
@@ -107,7 +118,7 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty records of each one-second arrival batch, text cut to 20 characters."""
     root = new_run_dir(spark, "preview")
     run_ingest(spark, lines_path(data_dir), root, [_preview_handler])
-    return latest_per_key(spark.read.parquet(f"{root}/preview"), ["batch_start"])
+    return latest_seconds(spark, root, "preview")
 
 
 def _holdout_eval_handler(spark, new, batch_id, root):
@@ -130,7 +141,7 @@ def stream_holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per one-second batch: hold out a fifth, fit TF-IDF Naive Bayes on the rest, report."""
     root = new_run_dir(spark, "holdout-eval")
     run_ingest(spark, lines_path(data_dir), root, [_holdout_eval_handler])
-    return latest_per_key(spark.read.parquet(f"{root}/metrics"), ["batch_start"])
+    return latest_seconds(spark, root, "metrics")
 
 
 def _hashed_eval_handler(spark, new, batch_id, root):
@@ -145,7 +156,7 @@ def stream_hashed_nb_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per one-second batch: 80/20 split, hashed TF-IDF Naive Bayes, weighted F1."""
     root = new_run_dir(spark, "hashed-eval")
     run_ingest(spark, lines_path(data_dir), root, [_hashed_eval_handler])
-    return latest_per_key(spark.read.parquet(f"{root}/metrics"), ["batch_start"])
+    return latest_seconds(spark, root, "metrics")
 
 
 # ---------------------------------------------------------------- accumulated Naive Bayes counts
@@ -302,9 +313,6 @@ def _train_replace_handler(spark, new, batch_id, root):
     from lexis.operators import linear as L
     from lexis.operators.features import l2_normalized_tfidf, smooth_idf, term_counts
 
-    model_root = f"{root}/pa_models"
-    if batch_id in model_store.complete_versions(spark, model_root):
-        return
     recs = _labelled(touched_seconds(spark, new, batch_id, root)).select("batch_start", "rid", "label", "text")
     if recs.isEmpty():
         return
@@ -313,28 +321,36 @@ def _train_replace_handler(spark, new, batch_id, root):
     idf = smooth_idf(counts, recs, keys)
     x = l2_normalized_tfidf(counts, idf, "rid", keys).withColumnRenamed("weight", "x")
     weights = L.grouped_fit(x, recs, "rid", "batch_start", "pa", c=1.0, max_passes=1000)
-    model_store.save(spark, model_root, "passive_aggressive_per_second",
-                     {"weights": weights, "idf": idf.select("batch_start", "term", "idf")}, classes=[],
-                     version=batch_id)
+    model = weights.join(idf.select("batch_start", "term", "idf"), ["batch_start", "term"], "left")
+    # One folder for each second is one model version; a second that is fitted again replaces its own.
+    model.withColumn("version", F.unix_seconds("batch_start")).drop("batch_start").repartition("version") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{root}/pa_models")
+
+
+def last_second_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of the last second's model for all labelled records of that second."""
+    from lexis.plans.linear_jobs import predict_ovr
+
+    recs = _labelled(sentiment(read_records(spark, root).drop("batch_id")))
+    last = recs.agg(F.max(F.unix_seconds("batch_start"))).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "line_id bigint, position int, label bigint, prediction bigint")
+    docs = recs.where(F.unix_seconds("batch_start") == last)
+    model = spark.read.parquet(f"{root}/pa_models").where(F.col("version") == last)
+    idf = model.where("idf is not null").select("term", "idf").distinct()
+    x = tfidf_nb.document_weights(docs, "rid", idf).withColumnRenamed("value", "x")
+    pred = predict_ovr(x, docs.select("rid", "label"), model.select("cls", "term", "w"), "rid")
+    return docs.select("rid", "line_id", "position", "label").join(pred, "rid").drop("rid")
 
 
 def stream_train_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit TF-IDF passive-aggressive per one-second batch, saving a version each time.
+    """Refit TF-IDF passive-aggressive per one-second batch, saving a version for each.
 
-    Returns the newest model's predictions for every record of the last batch.
+    Returns the newest model's predictions for every record of the last second.
     """
-    from lexis.plans.linear_jobs import predict_ovr
-
     root = new_run_dir(spark, "train-replace")
     run_ingest(spark, lines_path(data_dir), root, [_train_replace_handler])
-    stored = model_store.load(spark, f"{root}/pa_models")
-    last = stored.tables["weights"].agg(F.max("batch_start")).first()[0]
-    weights = stored.tables["weights"].where(F.col("batch_start") == F.lit(last)).drop("batch_start")
-    idf = stored.tables["idf"].where(F.col("batch_start") == F.lit(last)).drop("batch_start")
-    docs = _labelled(sentiment(read_records(spark, root).drop("batch_id"))).where(F.col("batch_start") == F.lit(last))
-    x = tfidf_nb.document_weights(docs, "rid", idf).withColumnRenamed("value", "x")
-    pred = predict_ovr(x, docs.select("rid", "label"), weights, "rid")
-    return docs.select("rid", "line_id", "position", "label").join(pred, "rid").drop("rid")
+    return last_second_predictions(spark, root)
 
 
 def unit_counts(docs: DataFrame, id_col: str) -> DataFrame:

@@ -3,8 +3,9 @@
 The stream is read with a fixed schema and handled in ``foreachBatch``:
 
 1. lines repeated inside the micro-batch keep their earliest delivery;
-2. lines already committed by an earlier micro-batch are dropped (left-anti
-   join against the committed line index);
+2. lines already committed by an earlier micro-batch are dropped (join with
+   the committed line index); where such a replay was received earlier than
+   the line before it, its time is noted, and readers of the tables see it;
 3. decoded records and rejected lines are written to the partition of this
    micro-batch, replacing whatever an interrupted earlier attempt left;
 4. downstream handlers run on the new records;
@@ -51,26 +52,37 @@ class EnvelopeIngest:
     def lines_table(self) -> str:
         return f"{self.root}/lines"
 
+    @property
+    def moved_table(self) -> str:
+        return f"{self.root}/moved"
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
         lines = env.unique_lines(batch)
+        moved = None
         committed = store.read_batches(spark, self.lines_table)
         if committed is not None:
-            earlier = committed.where(F.col("batch_id") < batch_id).select("line_id")
-            lines = lines.join(earlier, "line_id", "left_anti")
+            earlier = committed.where(F.col("batch_id") < batch_id).groupBy("line_id").agg(F.min("received_at").alias("known_at"))
+            seen = lines.join(earlier, "line_id", "left")
+            lines = seen.where(F.col("known_at").isNull()).drop("known_at")
+            moved = seen.where(F.col("received_at") < F.col("known_at")).select("line_id", "received_at", "known_at")
         lines = lines.persist()
         try:
             store.write_batch(env.records(lines), self.records_table, batch_id)
             store.write_batch(env.rejects(lines), self.rejects_table, batch_id)
+            index = lines.select("line_id", "received_at")
+            if moved is not None:
+                store.write_batch(moved, self.moved_table, batch_id)
+                index = index.unionByName(spark.read.parquet(f"{self.moved_table}/batch_id={batch_id}").drop("known_at"))
             if self.fail_batch == batch_id:
                 self.fail_batch = None
                 raise InjectedFailure(f"stopped inside micro-batch {batch_id}")
             new_records = spark.read.parquet(f"{self.records_table}/batch_id={batch_id}")
             for handler in self.handlers:
                 handler(spark, new_records, batch_id, self.root)
-            store.write_batch(lines.select("line_id", "received_at"), self.lines_table, batch_id)
+            store.write_batch(index, self.lines_table, batch_id)
         finally:
             lines.unpersist()
 
@@ -88,39 +100,48 @@ def stream_path(spark: SparkSession, source: str) -> str:
 
 
 def line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The envelope lines as a stream with a fixed schema (one file per trigger)."""
+    """The envelope lines of a file or folder as a stream with a fixed schema."""
     return (spark.readStream.schema(env.LINE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(stream_path(spark, source)))
 
 
-def run_ingest(spark: SparkSession, source: str, root: str, handlers: Sequence[Handler] = (),
-               fail_batch: int | None = None, interval: str | None = None, timeout: float | None = None) -> None:
+def run_ingest(spark: SparkSession, source: str | DataFrame, root: str, handlers: Sequence[Handler] = (),
+               fail_batch: int | None = None, interval: str | None = None, timeout: float | None = None,
+               files_per_trigger: int = 1) -> None:
     """Run the ingest stream until the available input is consumed.
 
-    With ``interval`` the stream triggers at that processing-time interval
-    and runs until ``timeout`` seconds; otherwise it processes everything
-    available and stops.  Restarting with the same ``root`` resumes from the
-    checkpoint.
+    ``source`` is a Parquet file or folder, or any streaming DataFrame with
+    the columns of ``LINE_SCHEMA``.  With ``interval`` the stream triggers at
+    that processing-time interval and runs until ``timeout`` seconds;
+    otherwise it processes everything available and stops.  Restarting with
+    the same ``root`` resumes from the checkpoint.
     """
     body = EnvelopeIngest(root, handlers, fail_batch)
-    writer = line_stream(spark, source).writeStream.foreachBatch(body) \
-        .option("checkpointLocation", f"{root}/_checkpoint")
+    lines = source if isinstance(source, DataFrame) else line_stream(spark, source, files_per_trigger)
+    writer = lines.writeStream.foreachBatch(body).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = writer.start()
     try:
-        if interval:
-            query.awaitTermination(timeout)
-        else:
-            query.awaitTermination()
+        query.awaitTermination(timeout if interval else None)
     finally:
         if query.isActive:
             query.stop()
 
 
+def _at_earliest_delivery(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with received_at moved back where a later micro-batch held an earlier delivery."""
+    moved = store.read_batches(spark, f"{root}/moved")
+    if moved is None:
+        return rows
+    first = moved.groupBy("line_id").agg(F.min("received_at").alias("_first"))
+    return rows.join(first, "line_id", "left").withColumn("received_at", F.least("received_at", "_first")).select(*rows.columns)
+
+
 def read_records(spark: SparkSession, root: str) -> DataFrame:
     """All decoded records of an ingest root."""
-    return spark.read.parquet(f"{root}/records")
+    return _at_earliest_delivery(spark, root, spark.read.parquet(f"{root}/records"))
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/rejects")
+    """All lines of an ingest root that are not envelopes."""
+    return _at_earliest_delivery(spark, root, spark.read.parquet(f"{root}/rejects"))
