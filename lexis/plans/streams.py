@@ -465,8 +465,9 @@ class ClusterScoreHandler:
         store.write_batch(metrics.classification_report(scored, prediction="cluster"), f"{root}/cluster_metrics", batch_id)
 
 
-def _save_kmeans(spark, root, idf, centres):
-    ids = sorted(r.cluster for r in centres.select("cluster").distinct().collect())
+def _save_kmeans(spark, root, idf, centres, members):
+    # From the members, as a cluster of posts without words has no centre rows.
+    ids = sorted(r.cluster for r in members.select("cluster").distinct().collect())
     return model_store.save(spark, root, "kmeans", {"centres": centres, "idf": idf.select("term", "idf")}, classes=ids)
 
 
@@ -475,8 +476,8 @@ def stream_cluster_score(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexis.plans import clusters
 
     root = new_run_dir(spark, "score-clusters")
-    idf, centres, _ = clusters.kmeans_model(spark, data_dir)
-    _save_kmeans(spark, f"{root}/model", idf, centres)
+    idf, centres, members = clusters.kmeans_model(spark, data_dir)
+    _save_kmeans(spark, f"{root}/model", idf, centres, members)
     run_ingest(spark, lines_path(data_dir), root, [ClusterScoreHandler(f"{root}/model")])
     return spark.read.parquet(f"{root}/assignments").drop("batch_id")
 
