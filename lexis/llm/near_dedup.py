@@ -22,6 +22,8 @@ from lexis.sources.tables import table
 WORDS, SIMILAR = 5, 0.8
 #: Samples per text: 12 bands of 4 find a pair at similarity 0.8 with probability 0.998.
 BANDS, ROWS = 12, 4
+#: Texts of a band's largest group that the band's other texts are compared with.
+GUIDES = 8
 #: Shingles in more than this share of the texts count as common.
 COMMON = 0.01
 #: Counters of text frequency.  Each is too high by about (shingles per text) / COUNTERS of the texts.
@@ -239,6 +241,24 @@ def rarest(sets: DataFrame, similar: float) -> DataFrame:
     return sets.select("key", "part", "features").mapInArrow(cut, "key long, part long, feature long, before double, total double")
 
 
+def parts_of(members: DataFrame, led: DataFrame) -> DataFrame:
+    """(band, key, part): the texts of each band with the group that each belongs to so far."""
+    return members.join(broadcast_small(led), F.col("key") == F.col("node"), "left").select("band", "key", F.coalesce("root", "key").alias("part"))
+
+
+def guide_pairs(parts: DataFrame) -> DataFrame:
+    """Pairs (a, b): each text outside its band's largest group, with up to GUIDES texts of that group.
+
+    A group's texts are dealt into GUIDES slots and each slot gives one, so no
+    task holds a whole group.
+    """
+    slots = parts.groupBy("band", "part", F.pmod(F.xxhash64("key", "band"), F.lit(GUIDES)).alias("slot")).agg(F.min("key").alias("guide"), F.count("*").alias("n"))
+    sizes = slots.groupBy("band", "part").agg(F.sum("n").alias("n"))
+    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "part"))["part"].alias("part"), F.count("*").alias("parts")).where("parts > 1")
+    guides = slots.join(largest, ["band", "part"]).select("band", F.col("part").alias("largest"), "guide")
+    return parts.join(guides, "band").where("part <> largest").select(F.greatest("key", "guide").alias("a"), F.least("key", "guide").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """(doc_id, group_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -249,7 +269,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     rows that repeat a kept doc_id all stay.
 
     A band's texts are first compared with the most central one only, which is
-    enough for most copies.  Where a band still has texts of different groups, those
+    enough for most copies, then with a few texts of the band's largest group.
+    Where a band still has texts of different groups, those
     that can be linked are found by their rarest features: texts that share
     one early enough are compared too.  So the work for a large group of
     copies follows its size, not its square, and no link within a band is lost.
@@ -267,7 +288,9 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     links = first.where(F.col("similar") >= similar).select("a", "b")
 
     led = connected(scratch, links, "led")
-    parts = members.join(broadcast_small(led), F.col("key") == F.col("node"), "left").select("band", "key", F.coalesce("root", "key").alias("part"))
+    guided = compare(scratch, signed, guide_pairs(scratch.save(parts_of(members, led), "parts")), "guided")
+    led = connected(scratch, led.union(guided.where(F.col("similar") >= similar).select("a", "b")).toDF("a", "b"), "guided-led")
+    parts = parts_of(members, led)
     mixed_bands = parts.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("band")
     open_texts = scratch.save(parts.join(mixed_bands, "band", "left_semi").select("key", "part").distinct(), "open")
     early = scratch.save(rarest(feature_sets(signed, open_texts.select("key")).join(open_texts, "key"), similar), "early")
@@ -279,11 +302,11 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     # A text hangs on its part already, so a link only has to join the two parts.
     joined = (second.where(F.col("similar") >= similar).join(open_texts.toDF("a", "part_a"), "a").join(open_texts.toDF("b", "part_b"), "b")
               .select(F.greatest("part_a", "part_b").alias("a"), F.least("part_a", "part_b").alias("b")).distinct())
-    roots = connected(scratch, links.union(joined), "roots")
+    roots = connected(scratch, led.union(joined).toDF("a", "b"), "roots")
 
     grouped = scratch.save(signed.select("doc_id", "key").join(broadcast_small(roots), F.col("key") == F.col("node"), "left")
                            .select("doc_id", F.coalesce("root", "key").alias("group")), "grouped")
-    scratch.drop("signed", "bands", "members", "open", "early")
+    scratch.drop("signed", "bands", "members", "parts", "open", "early")
     names = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     return (grouped.join(broadcast_small(scratch.save(names, "names")), "group", "left")
             .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
