@@ -76,3 +76,14 @@ def code_point_length(text: Column | str) -> Column:
     """Number of Unicode code points of a string."""
     col = F.col(text) if isinstance(text, str) else text
     return F.char_length(col)
+
+
+def hashtags(text: Column | str) -> Column:
+    """Lower-cased hashtags without '#', in order and with repeats.
+
+    A tag has at least one letter, and its '#' does not directly follow a
+    letter, number, underscore or '&' (as in the entity ``&#39;``).
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    found = F.regexp_extract_all(F.coalesce(col, F.lit("")), F.lit(r"(?<![\p{L}\p{N}_&])#([\p{L}\p{N}_]+)"), 1)
+    return F.transform(F.filter(found, lambda t: t.rlike(r"\p{L}")), F.lower)

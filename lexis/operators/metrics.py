@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -157,3 +157,42 @@ def distribution(df: DataFrame, value: str, label: str = "label") -> DataFrame:
     return cum.groupBy("label").agg(
         F.first("n").alias("examples"), F.min("v").alias("min_len"), q(25).alias("p25"),
         q(50).alias("p50"), q(75).alias("p75"), F.max("v").alias("max_len"))
+
+
+def cutoff_curve(scored: DataFrame) -> DataFrame:
+    """Flagged rows at the cut-offs 0 to 100 percent of a probability.
+
+    ``scored`` has p (0 to 1, at most 9 decimals) and positive (boolean); a row
+    is flagged when p is at least the cut-off.  Returns 101 rows
+    (cutoff_percent, positives, negatives, precision, recall,
+    false_alarm_rate, roc_area); a zero denominator gives 0.  ``roc_area`` is the
+    share of (positive, negative) pairs that p puts in order, equal p counting
+    half, and null without pairs.
+
+    Rows are first counted by p.  Running sums over p go in two steps, over
+    10,001 coarse steps and within each, so no task sees all values.
+    """
+    by_p = scored.groupBy("p").agg(F.count_if("positive").alias("pos"), F.count_if(~F.col("positive")).alias("neg")) \
+        .withColumn("step", F.floor(F.col("p") * 10_000))
+    steps = by_p.groupBy("step").agg(F.sum("neg").alias("step_neg"))
+    earlier = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.select("step", F.coalesce(F.sum("step_neg").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("step").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = by_p.withColumn("lower", F.coalesce(F.sum("neg").over(within), F.lit(0))).join(steps, "step")
+    totals = ranked.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("all_pos"), F.coalesce(F.sum("neg"), F.lit(0)).alias("all_neg"),
+                        F.sum(F.col("pos") * (F.col("before") + F.col("lower") + F.col("neg") / 2)).alias("ordered"))
+
+    # The highest cut-off that still flags p; rounding keeps 0.29 * 100 at 29.
+    highest = by_p.groupBy(F.floor(F.round(F.col("p") * 100, 7)).alias("id")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    above = Window.orderBy(F.col("id").desc())
+    flagged = scored.sparkSession.range(101).join(highest, "id", "left").select(
+        "id", *(F.coalesce(F.sum(c).over(above), F.lit(0)).alias(c) for c in ("pos", "neg")))
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, part / whole).otherwise(0.0)
+
+    pos, neg, all_pos, all_neg = (F.col(c) for c in ("pos", "neg", "all_pos", "all_neg"))
+    return flagged.crossJoin(totals).select(  # totals is one row
+        F.col("id").cast("int").alias("cutoff_percent"), pos.alias("positives"), neg.alias("negatives"),
+        share(pos, pos + neg).alias("precision"), share(pos, all_pos).alias("recall"), share(neg, all_neg).alias("false_alarm_rate"),
+        F.when((all_pos > 0) & (all_neg > 0), F.col("ordered") / all_pos / all_neg).alias("roc_area"))

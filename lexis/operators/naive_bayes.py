@@ -86,14 +86,13 @@ def fit(features: DataFrame, examples: DataFrame, vocabulary: DataFrame, id_col:
     return model, classes
 
 
-def predict(features: DataFrame, examples: DataFrame, model: DataFrame, classes: DataFrame,
-            id_col: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Score documents; returns (keys, id, prediction, score), one row per example.
+def class_scores(features: DataFrame, examples: DataFrame, model: DataFrame, classes: DataFrame,
+                 id_col: str, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, id, label, tie, score): the log score of every example for every label.
 
     features: (keys, id, term, value) of the documents to score (unknown terms
     contribute nothing).  examples: (keys, id) of every document to score; a
     document without known terms is scored by the class priors alone.
-    Scores are compared rounded to 9 decimals; ties go to the smaller ``tie``.
     """
     keys = list(keys)
     partial = features.join(model, keys + ["term"]) \
@@ -101,8 +100,19 @@ def predict(features: DataFrame, examples: DataFrame, model: DataFrame, classes:
     base = examples.select(*keys, id_col).join(
         classes.select(*keys, "label", "log_prior", "tie"), keys) if keys else \
         examples.select(id_col).crossJoin(broadcast_small(classes.select("label", "log_prior", "tie")))
-    scored = base.join(partial, keys + [id_col, "label"], "left") \
-        .withColumn("score", F.col("log_prior") + F.coalesce(F.col("dot"), F.lit(0.0)))
+    return base.join(partial, keys + [id_col, "label"], "left") \
+        .select(*keys, id_col, "label", "tie", (F.col("log_prior") + F.coalesce(F.col("dot"), F.lit(0.0))).alias("score"))
+
+
+def predict(features: DataFrame, examples: DataFrame, model: DataFrame, classes: DataFrame,
+            id_col: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Best label of each document; returns (keys, id, prediction, score), one row per example.
+
+    Takes what ``class_scores`` takes.  Scores are compared rounded to 9
+    decimals; ties go to the smaller ``tie``.
+    """
+    keys = list(keys)
+    scored = class_scores(features, examples, model, classes, id_col, keys)
     best = F.max(F.struct(F.round("score", 9).alias("r"), (-F.col("tie")).alias("t"),
                           F.col("score").alias("score"), F.col("label").alias("label")))
     return scored.groupBy(*keys, id_col).agg(best.alias("b")) \

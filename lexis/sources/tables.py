@@ -7,6 +7,8 @@ aggregation on the map side, one shuffle on the key).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,12 +63,12 @@ def mail_examples(emails: DataFrame) -> DataFrame:
     )
 
 
-def incident_examples(incidents: DataFrame) -> DataFrame:
+def incident_examples(incidents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Distinct incident rows with a category; document is the description.
 
     Several offence rows can share one incident_id, so the example key is
     (incident_id, row) where row numbers the distinct rows of an incident.
-    Columns: incident_id, example_id (STRING), label, text.
+    Columns: incident_id, example_id (STRING), label, text, and those named in ``carry``.
     """
     cols = ["incident_id", "reported_at", "category", "descript", "day_of_week",
             "district", "resolution", "address", "lon", "lat"]
@@ -78,6 +80,7 @@ def incident_examples(incidents: DataFrame) -> DataFrame:
         F.concat_ws(":", F.col("incident_id").cast("string"), content).alias("example_id"),
         F.col("category").alias("label"),
         F.col("descript").alias("text"),
+        *carry,
     )
 
 
