@@ -24,6 +24,8 @@ WORDS, SIMILAR = 5, 0.8
 BANDS, ROWS = 12, 4
 #: Texts of a band's largest group that the band's other texts are compared with.
 GUIDES = 8
+#: Features kept with each early feature, to tell a pair's first shared feature from later ones.
+RECENT = 4
 #: Shingles in more than this share of the texts count as common.
 COMMON = 0.01
 #: Counters of text frequency.  Each is too high by about (shingles per text) / COUNTERS of the texts.
@@ -220,11 +222,12 @@ def compare(scratch: Scratch, signed: DataFrame, pairs: DataFrame, name: str) ->
 
 
 def rarest(sets: DataFrame, similar: float) -> DataFrame:
-    """(key, part, feature, before, total): the rarest features of each text, as far as a link needs.
+    """(key, part, feature, before, total, recent): the rarest features of each text, as far as a link needs.
 
     Take the features of two texts in one order, rare ones first.  If the
     texts are at least ``similar``, a feature that they share comes before
-    either has spent 1 - similar of its weight.  ``before`` is the weight spent.
+    either has spent 1 - similar of its weight.  ``before`` is the weight spent
+    and ``recent`` holds the last few features before this one.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -234,11 +237,14 @@ def rarest(sets: DataFrame, similar: float) -> DataFrame:
                 w = weight(f).astype(float)
                 before = np.cumsum(w) - w
                 n = int(np.searchsorted(before, (1 - similar) * w.sum() + 1e-6, "right"))
+                last = np.lib.stride_tricks.sliding_window_view(np.r_[np.full(RECENT, -1), f], RECENT)[:n]
+                real = last >= 0
+                recent = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(real.sum(1))], pa.int32()), pa.array(last[real].astype(np.uint32).view(np.int32)))
                 yield pa.record_batch([
                     pa.array([key.as_py()] * n, pa.int64()), pa.array([part.as_py()] * n, pa.int64()), pa.array(f[:n].astype(np.int64)),
-                    pa.array(before[:n]), pa.array(np.full(n, w.sum()))], ["key", "part", "feature", "before", "total"])
+                    pa.array(before[:n]), pa.array(np.full(n, w.sum())), recent], ["key", "part", "feature", "before", "total", "recent"])
 
-    return sets.select("key", "part", "features").mapInArrow(cut, "key long, part long, feature long, before double, total double")
+    return sets.select("key", "part", "features").mapInArrow(cut, "key long, part long, feature long, before double, total double, recent array<int>")
 
 
 def parts_of(members: DataFrame, led: DataFrame) -> DataFrame:
@@ -294,10 +300,11 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     mixed_bands = parts.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("band")
     open_texts = scratch.save(parts.join(mixed_bands, "band", "left_semi").select("key", "part").distinct(), "open")
     early = scratch.save(rarest(feature_sets(signed, open_texts.select("key")).join(open_texts, "key"), similar), "early")
-    a, b = early.toDF("a", "part_a", "feature", "before_a", "total_a"), early.toDF("b", "part_b", "feature", "before_b", "total_b")
+    a, b = early.toDF("a", "part_a", "feature", "before_a", "total_a", "recent_a"), early.toDF("b", "part_b", "feature", "before_b", "total_b", "recent_b")
     shared = F.least(F.col("total_a") - F.col("before_a"), F.col("total_b") - F.col("before_b"))  # at most
+    # A pair is needed once, at its first shared feature, so one with a shared feature just before is passed over.
     likely = a.join(b, (a.feature == b.feature) & (F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b"))
-                    & (shared >= (similar - 1e-6) * (F.col("total_a") + F.col("total_b") - shared)))
+                    & (shared >= (similar - 1e-6) * (F.col("total_a") + F.col("total_b") - shared)) & ~F.arrays_overlap("recent_a", "recent_b"))
     second = compare(scratch, signed, likely.select("a", "b").distinct(), "second")
     # A text hangs on its part already, so a link only has to join the two parts.
     joined = (second.where(F.col("similar") >= similar).join(open_texts.toDF("a", "part_a"), "a").join(open_texts.toDF("b", "part_b"), "b")
