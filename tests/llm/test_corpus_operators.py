@@ -99,6 +99,28 @@ def test_near_copies_form_groups(spark):
     assert got == {0: 0, 1: 1, 2: 0, 3: 0, 4: 4, 5: 5, 6: 6, 7: 7, 8: 6, 9: 9}
 
 
+def test_groups_equal_all_pairs_compared(spark):
+    """Copies with 1 to 6 changed words each: many pairs lie just above or below the limit."""
+    draw, texts = random.Random(8), []
+    for base in (words(20, 300), words(21, 300)):
+        for i in range(40):
+            copy = list(base)
+            for at in draw.sample(range(300), 1 + i % 6):
+                copy[at] = f"new{draw.randrange(10 ** 6)}"
+            texts.append(" ".join(copy))
+    table = docs(spark, texts).select("doc_id", "text")
+    weights, made = near_dedup.common_weights(Scratch(spark, "test"), table), near_dedup.Shingler()
+    sets = [near_dedup.features(made.shingles(made.words(t)), weights) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_dedup.similarity(sets[i], sets[j]) >= near_dedup.SIMILAR:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(table).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_packed_pieces_give_the_documents_back(spark):
     from tokenizers import Tokenizer
 
