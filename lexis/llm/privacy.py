@@ -164,16 +164,16 @@ def find_disclosures(scratch: Scratch, docs: DataFrame, whole: bool = True) -> D
             .withColumn("term_spans", find_terms(text, F.col("_terms"))).drop("_row", "_terms", "_key"))
 
 
-def replace_personal(text: Column, kind: str) -> Column:
-    """The text with each value of a kind as a label like <EMAIL>."""
-    pattern = PATTERNS[kind]
-    label = F.lit(f"<{kind.upper()}>")
-
-    def labelled(gaps: Column, hits: Column) -> Column:
-        return F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(
-            F.when(is_personal(kind, F.get(hits, i)), label).otherwise(F.get(hits, i)), F.lit("")))), "")
+def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """The text with ``label`` of its kind in place of each span; spans that overlap get one label."""
+    def step(done: Column, s: Column) -> Column:
+        gap = F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
+        return F.when(s["start"] >= done["at"], F.struct(s["end"].alias("at"), F.concat(done["out"], gap, label(s["kind"])).alias("out"))).otherwise(
+            F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out")))
 
-    return F.when(text.rlike(pattern), _matched(text, F.lit(pattern), labelled)).otherwise(text)
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("last"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    return F.aggregate(ordered, start, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
 
 
 def written(spans: Column) -> Column:
@@ -200,12 +200,9 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     """
     own = [F.col(c).alias(f"_{i}") for i, c in enumerate(docs.columns)]
     found = find_disclosures(Scratch(docs.sparkSession, "privacy"), docs.select("text", *own))
-    terms = F.array_distinct("term_spans.value")
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(terms, "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    text = F.when(F.size("term_spans") > 0, F.regexp_replace("text", pattern, F.lit("<WORD>"))).otherwise(F.col("text"))
-    found = found.withColumn("_clean", text)
-    for kind in PATTERNS:
-        found = found.withColumn("_clean", F.when(F.size("spans") > 0, replace_personal(F.col("_clean"), kind)).otherwise(F.col("_clean")))
+    # All places come from the text as it was: a label put in first could break up the value around it.
+    text = replace_spans(F.col("text"), F.concat("spans", "term_spans"), lambda kind: F.when(kind == "term", "<WORD>").otherwise(F.concat(F.lit("<"), F.upper(kind), F.lit(">"))))
+    found = found.withColumn("_clean", F.when(F.size("spans") > 0, text).otherwise(F.col("text")))
     new = {"text": F.col("_clean"), "n_chars": F.when(F.size("spans") > 0, F.length("_clean").cast("long"))}
     columns = [F.col(f"_{i}") for i in range(len(docs.columns))]
     return found.select(*(

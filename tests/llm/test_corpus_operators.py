@@ -91,6 +91,13 @@ def test_personal_data_is_found_and_removed(spark):
     assert clean[10].text == texts[10] and clean[55].text is None and "300.1.1.1" in clean[54].text
 
 
+def test_address_that_holds_a_disclosing_word_is_removed_whole(spark):
+    # Invented addresses.
+    texts = [f"write to zebrafarm: ann@zebrafarm.org {' '.join(words(i, 30))}" for i in range(4)] + [" ".join(words(i, 30)) for i in range(10, 60)]
+    clean = {r.doc_id: r.text for r in privacy.without_personal_data(docs(spark, texts)).collect()}
+    assert all(clean[i].endswith(f"<WORD>: <EMAIL> {' '.join(words(i, 30))}") for i in range(4))
+
+
 def test_near_copies_form_groups(spark):
     base = words(1, 400)
     edited = base[:200] + ["changed"] + base[201:]
