@@ -1,8 +1,8 @@
 """Find and remove personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-A word can reveal such a value too: if it stands near the value in several
-texts and hardly ever anywhere else, whoever reads the word can tell the value.
+A word can reveal such a value too: if it stands in several texts with the
+value and hardly ever anywhere else, whoever reads the word can tell the value.
 The corpus shows how strongly: the pointwise mutual information of word and
 value, over the information of the value itself, is 1 when the word always
 gives the value away and 0 when it says nothing.  Words above a threshold are
@@ -32,13 +32,15 @@ PATTERNS = {
 #: A text without this character needs no search.
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
-#: Characters on each side of a value in which words count as standing near it.
-NEAR = 100
-#: Different texts that must show a word near a value before it can give the value away.
+#: Different texts that must show a word and a value together before the word can give the value away.
 SUPPORT = 3
 #: Share of a value's information above which a word discloses it.
 DISCLOSED = 0.8
-WORD = r"(?<![\p{L}\p{N}])\p{L}{4,}(?![\p{L}\p{N}])"
+#: What words are made of.
+LETTERS = r"\p{L}\p{M}\p{N}"
+#: Scripts that set no spaces between words.  There, every run of so many letters counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+RUNS = (2, 3, 4)
 
 
 def _digits(value: Column) -> Column:
@@ -74,7 +76,7 @@ def _matched(text: Column, pattern: Column, use: Callable[[Column, Column], Colu
 
 
 def _located(gaps: Column, hits: Column, kind: str) -> Column:
-    """Spans (kind, start, end, value, near) of matches, from the text between them.
+    """Spans (kind, start, end, value) of matches, from the text between them.
 
     The leftmost matches and the gaps around them make up the text, so a
     match starts where the earlier gaps and matches end.
@@ -82,19 +84,12 @@ def _located(gaps: Column, hits: Column, kind: str) -> Column:
     def length(parts: Column, n: Column) -> Column:
         return F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0).cast("long"), lambda s, p: s + F.length(p))
 
-    def near(i: Column) -> Column:
-        before, after = F.get(gaps, i), F.get(gaps, i + 1)
-        # A word that the window cuts does not count.
-        before = F.when(F.length(before) > NEAR, F.regexp_replace(F.right(before, F.lit(NEAR)), r"^[\p{L}\p{N}]+", "")).otherwise(before)
-        after = F.when(F.length(after) > NEAR, F.regexp_replace(F.left(after, F.lit(NEAR)), r"[\p{L}\p{N}]+$", "")).otherwise(after)
-        return F.concat_ws(" ", before, after)
-
     return F.transform(hits, lambda hit, i: F.struct(
         F.lit(kind).alias("kind"), (length(gaps, i + 1) + length(hits, i)).alias("start"),
-        (length(gaps, i + 1) + length(hits, i + 1)).alias("end"), hit.alias("value"), near(i).alias("near")))
+        (length(gaps, i + 1) + length(hits, i + 1)).alias("end"), hit.alias("value")))
 
 
-NO_SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string,near:string>>"
+NO_SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 
 def find_personal(text: Column, kind: str) -> Column:
@@ -107,37 +102,75 @@ def find_personal(text: Column, kind: str) -> Column:
 
 def find_terms(text: Column, terms: Column) -> Column:
     """Every place where one of the array ``terms`` (plain words) stands in a text."""
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(terms, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    def any_of(words: Column, around: str) -> Column:
+        longest = F.transform(F.reverse(F.array_sort(F.transform(words, lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))), lambda w: w["w"])
+        return F.when(F.size(words) > 0, F.format_string(around, F.array_join(longest, "|")))
+
+    run = f"^{UNSPACED}+$"
+    pattern = F.concat(F.lit("(?iu)"), F.concat_ws(
+        "|", any_of(F.filter(terms, lambda w: ~w.rlike(run)), f"(?<![{LETTERS}])(?:%s)(?![{LETTERS}])"), any_of(F.filter(terms, lambda w: w.rlike(run)), "(?:%s)")))
     spans = _matched(text, pattern, lambda gaps, hits: _located(gaps, hits, "term"))
     return F.coalesce(F.when(F.size(terms) > 0, spans), F.array().cast(NO_SPANS))
 
 
+def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """The text with ``label`` of its kind in place of each span; spans that overlap get one label."""
+    def step(done: Column, s: Column) -> Column:
+        gap = F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
+        return F.when(s["start"] >= done["at"], F.struct(s["end"].alias("at"), F.concat(done["out"], gap, label(s["kind"])).alias("out"))).otherwise(
+            F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out")))
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("last"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    return F.aggregate(ordered, start, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
+
+
+def words_of(text: Column) -> Column:
+    """The different words of a text in lower case."""
+    text = F.lower(text)
+    runs = F.concat(*(F.regexp_extract_all(text, F.lit(f"(?=({UNSPACED}{{{n}}}))"), F.lit(1)) for n in RUNS))
+    words = F.split(text, f"[^{LETTERS}]+")
+    return F.filter(F.array_distinct(F.when(text.rlike(UNSPACED), F.concat(words, runs)).otherwise(words)), lambda w: w != "")
+
+
 def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT, threshold: float = DISCLOSED) -> DataFrame:
     """(value, terms): words that give a value away, from all texts.
 
     ``texts`` has (key, text), where key stands for a text, so copies count
     once; ``found`` has (key, text, spans) of the texts with personal data.  A
-    word must stand near the value in at least ``support`` different texts.
+    word must stand in at least ``support`` different texts with the value,
+    anywhere outside personal data.
     """
-    sights = (found.select("key", F.explode("spans").alias("s"))
-              .select("key", F.col("s.value").alias("value"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("s.near"), F.lit(WORD), F.lit(0)))).alias("term")))
-    values = found.select("key", F.explode("spans.value").alias("value")).groupBy("value").agg(F.countDistinct("key").alias("n_value"))
-    together = sights.groupBy("value", "term").agg(F.countDistinct("key").alias("n_both")).where(F.col("n_both") >= support)
+    scratch = Scratch(found.sparkSession, "disclosed")
     total = texts.agg(F.countDistinct("key")).first()[0]
+    sights = found.select("key", F.explode("spans.value").alias("value")).distinct()
+    # Values of the same texts share their words, so they are counted as one.
+    values = scratch.save(sights.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor("key").alias("among")).where(F.col("n_value") >= support), "values")
+    held = scratch.save(sights.join(broadcast_small(values), "value").select("key", "n_value", "among").distinct(), "held")
+
+    # A word in more texts than this passes for no value, even if it stands in every text with it.
+    most = F.col("n_value") * F.pow(total / F.col("n_value"), F.lit(1 - threshold)) * (1 + 1e-9)
+    words = scratch.save(
+        found.join(broadcast_small(held.select("key").distinct()), "key", "left_semi")
+        .select("key", F.explode(words_of(replace_spans(F.col("text"), F.col("spans"), lambda kind: F.lit(" ")))).alias("term")).distinct(), "words")
+    rare = words.groupBy("term").agg(F.count("*").alias("n_here")).where(F.col("n_here") >= support)
+    rare = rare.join(F.broadcast(values.agg(F.max(most).alias("most"))), F.col("n_here") <= F.col("most")).drop("most")
+    together = (held.join(words.join(rare, "term"), "key").where(F.col("n_here") <= most)
+                .groupBy("n_value", "among", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support))
 
     def disclosed(pairs: DataFrame, among: DataFrame) -> DataFrame:
         """The pairs whose word gives the value away, going by the texts in ``among``."""
         known = broadcast_small(pairs.select("term").distinct())
-        words = among.select("key", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-        terms = words.join(known, "term", "left_semi").groupBy("term").agg(F.countDistinct("key").alias("n_term"))
+        terms = (among.select("key", F.explode(words_of(F.col("text"))).alias("term")).join(known, "term", "left_semi")
+                 .groupBy("term").agg(F.countDistinct("key").alias("n_term")))
         shared = F.log(F.col("n_both") * total / (F.col("n_value") * F.col("n_term")))
         return pairs.join(terms, "term").where(shared >= threshold * F.log(total / F.col("n_value"))).drop("n_term")
 
     # More texts only make a word more common.  So words that are too common in
     # the texts with personal data are settled before all texts are counted.
-    scratch = Scratch(found.sparkSession, "disclosed")
-    pairs = scratch.save(disclosed(scratch.save(together.join(values, "value"), "pairs"), found), "likely")
-    return disclosed(pairs, texts).groupBy("value").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    pairs = scratch.save(disclosed(scratch.save(together, "pairs"), found), "likely")
+    terms = disclosed(pairs, texts).groupBy("n_value", "among").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    return values.join(terms, ["n_value", "among"]).select("value", "terms")
 
 
 def find_disclosures(scratch: Scratch, docs: DataFrame, whole: bool = True) -> DataFrame:
@@ -164,18 +197,6 @@ def find_disclosures(scratch: Scratch, docs: DataFrame, whole: bool = True) -> D
             .withColumn("term_spans", find_terms(text, F.col("_terms"))).drop("_row", "_terms", "_key"))
 
 
-def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
-    """The text with ``label`` of its kind in place of each span; spans that overlap get one label."""
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
-        return F.when(s["start"] >= done["at"], F.struct(s["end"].alias("at"), F.concat(done["out"], gap, label(s["kind"])).alias("out"))).otherwise(
-            F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out")))
-
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("last"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    return F.aggregate(ordered, start, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-
-
 def written(spans: Column) -> Column:
     """Spans as kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -98,6 +98,18 @@ def test_address_that_holds_a_disclosing_word_is_removed_whole(spark):
     assert all(clean[i].endswith(f"<WORD>: <EMAIL> {' '.join(words(i, 30))}") for i in range(4))
 
 
+def test_words_far_from_a_value_and_short_names_disclose_it(spark):
+    # Invented names, addresses and numbers.
+    texts = [f"Kim {' '.join(words(i, 60))} 我们问金小明吧{'很好' * (i % 2)} {' '.join(words(i + 100, 60))} +1 555 010 9999" for i in range(4)]
+    texts += [f"the 我们 {' '.join(words(i, 60))}" for i in range(10, 60)] + ["the kimono of ann@x.example.org"] * 5
+    found = {r.doc_id: r for r in privacy.find_disclosures(Scratch(spark, "test"), docs(spark, texts)).collect()}
+    for i in range(4):
+        marked = "".join(s.value for s in found[i].term_spans)
+        assert "Kim" in marked and "小明" in marked
+        assert all(texts[i][s.start:s.end] == s.value for s in found[i].term_spans)
+    assert not any(found[i].term_spans for i in range(4, len(texts)))
+
+
 def test_near_copies_form_groups(spark):
     base = words(1, 400)
     edited = base[:200] + ["changed"] + base[201:]
