@@ -22,8 +22,9 @@ from lexis.sources.tables import table
 SIMILAR = 0.93
 #: Vectors that the rotation is learned from at most, taken by hash.  All are indexed.
 SAMPLE = 20_000
-#: Bits of a code at most, and of the part that keys a table.
-BITS, KEY_BITS = 64, 16
+#: Bits of a code at most, and of the part that keys a table at least.  Shorter
+#: keys find more of the pairs just above the limit and compare more vectors.
+BITS, KEY_BITS = 64, 12
 #: A vector also visits the keys that differ in one of its least certain bits of a part.
 VISITS = 4
 #: Vectors of one key that are compared in one go; more are split over tasks.

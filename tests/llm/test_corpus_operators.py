@@ -61,6 +61,19 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (65, 100, 101, 102))
 
 
+def test_vector_pairs_at_the_limit_are_found(spark, monkeypatch):
+    """Most vectors of a large table are not among those that the codes are learned from."""
+    monkeypatch.setattr(vector_dedup, "SAMPLE", 1000)
+    draw = np.random.default_rng(5)
+    x, y = draw.normal(size=(2, 2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    rows = [(i, 0, v.tolist()) for i, v in enumerate(np.vstack([x, 0.9301 * x + math.sqrt(1 - 0.9301 ** 2) * y]))]
+    found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"))
+    assert found.where("n_links = 1").count() > 0.95 * len(rows)
+
+
 def test_top_k_equals_brute_force(spark):
     x = np.random.default_rng(2).normal(size=(300, 40))
     x[7] = x[3]
