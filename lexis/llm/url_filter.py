@@ -21,7 +21,7 @@ from lexis.sources.tables import table
 
 #: (verdict, host and path): a rule fits its host and all subdomains, below its path.
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
-#: Labelled URLs that a fit uses at most, taken by hash.
+#: Different labelled URLs that the trees learn from at most, taken by hash.  How often a suffix was blocked is counted on all.
 MAX_EXAMPLES = 20_000
 FEATURES = ("n_chars", "n_host", "n_path", "depth", "n_labels", "digits", "entropy", "n_params", "suffix_seen", "suffix_blocked")
 
@@ -43,6 +43,11 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
     return F.coalesce(*found, F.lit(None).cast("int"))
 
 
+def suffix_of(host: Column) -> Column:
+    """The last two labels of a host."""
+    return F.regexp_extract(host, r"[^.]+\.[^.]+$|[^.]*$", 0)
+
+
 def lexical(urls: DataFrame) -> DataFrame:
     """Add the features that depend on (url, host, path) alone, and the host's suffix."""
     url = F.coalesce("url", F.lit(""))
@@ -59,7 +64,7 @@ def lexical(urls: DataFrame) -> DataFrame:
             .withColumn("digits", F.regexp_count("_u", F.lit("[0-9]")) / F.greatest(F.length("_u"), F.lit(1)))
             .withColumn("entropy", F.aggregate(F.array_distinct(F.split("_u", "")), F.lit(0.0), lambda s, c: s + bits(c)))
             .withColumn("n_params", F.regexp_count(query, F.lit("[^&]+")))
-            .withColumn("suffix", F.regexp_extract("host", r"[^.]+\.[^.]+$|[^.]*$", 0)).drop("_u"))
+            .withColumn("suffix", suffix_of(F.col("host"))).drop("_u"))
 
 
 def judge_urls(scratch: Scratch, urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -77,17 +82,19 @@ def judge_urls(scratch: Scratch, urls: DataFrame, rules: Sequence[tuple[str, str
     name = F.coalesce(*(F.when(F.col("_rule") == i, F.lit(r)) for i, (_, r) in enumerate(rules)), F.lit(None).cast("string"))
     ruled = ruled.withColumn("_blocked", blocked).withColumn("rule", name)
 
-    known = scratch.save(lexical(ruled.where("_blocked is not null").select("url", "host", "path", "_blocked")
-                                 .orderBy(F.xxhash64("url"), "url").limit(max_examples)), "examples")
-    counts = {r._blocked: r["count"] for r in known.groupBy("_blocked").count().collect()}
+    labelled = ruled.where("_blocked is not null").select("url", "host", "path", "_blocked")
+    seen = scratch.save(labelled.withColumn("suffix", suffix_of(F.col("host"))).groupBy("suffix", "_blocked").count(), "suffixes")
+    counts = {r._blocked: r["n"] for r in seen.groupBy("_blocked").agg(F.sum("count").alias("n")).collect()}
     if len(counts) < 2:
         verdict = F.lit("block" if counts.get(1.0) else "allow")
         return ruled.withColumn("verdict", F.when(F.col("_blocked") == 1, "block").when(F.col("_blocked") == 0, "allow").otherwise(verdict)).drop("_rule", "_blocked")
 
     # A suffix seen once or never stays near the overall share.
     usual = counts[1.0] / sum(counts.values())
-    suffixes = broadcast_small(known.groupBy("suffix").agg(
-        F.log1p(F.count("*")).alias("suffix_seen"), ((F.sum("_blocked") + 5 * usual) / (F.count("*") + 5)).alias("suffix_blocked")))
+    n = F.sum("count")
+    suffixes = broadcast_small(seen.groupBy("suffix").agg(
+        F.log1p(n).alias("suffix_seen"), ((F.sum(F.col("_blocked") * F.col("count")) + 5 * usual) / (n + 5)).alias("suffix_blocked")))
+    known = scratch.save(lexical(labelled.distinct().orderBy(F.xxhash64("url"), "url").limit(max_examples)), "examples")
     to_vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
     def described(rows: DataFrame) -> DataFrame:

@@ -218,6 +218,14 @@ def test_urls_follow_the_longest_rule(spark):
     assert all(r.verdict in ("allow", "block") for r in got.values())
 
 
+def test_urls_are_judged_by_all_that_the_rules_say_of_their_site(spark):
+    urls = [f"http://s{i}.com/{'de' if i % 2 else 'fr'}/{j}" for i in range(100, 400) for j in range(5)]
+    first = spark.createDataFrame([(u,) for u in urls], "url string").orderBy(F.xxhash64("url")).first().url
+    frame = spark.createDataFrame([(u,) for u in urls + [first] * 100 + [f"http://s{i}.com/it/1" for i in range(100, 400)]], "url string")
+    got = url_filter.judge_urls(Scratch(spark, "test"), frame, max_examples=90).where("rule is null").collect()
+    assert len(got) == 300 and all(r.verdict == ("block" if int(r.host[1:4]) % 2 else "allow") for r in got)
+
+
 @pytest.mark.parametrize("run", [
     lambda d, s: quality.keep_good(d, d.selectExpr("doc_id", "1 quality")), lambda d, s: mixing.mixed_documents(d),
     lambda d, s: vector_dedup.near_duplicate_vectors(d.selectExpr("doc_id vec_id", "1 label", "array(1d) embedding")),
