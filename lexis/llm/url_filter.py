@@ -1,8 +1,9 @@
 """Allow or block URLs: rules first, gradient-boosted trees for the rest.
 
 The trees see only how a URL is written: lengths, depth, digits, entropy,
-parameters, and how often URLs with the same host suffix were blocked.  They
-learn from the URLs that the rules decide.
+parameters, and how often other URLs with the same host suffix, or the same
+first folder below it, were blocked.  They learn from the URLs that the rules
+decide.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from lexis.sources.tables import table
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 #: Different labelled URLs that the trees learn from at most, taken by hash.  How often a suffix was blocked is counted on all.
 MAX_EXAMPLES = 20_000
-FEATURES = ("n_chars", "n_host", "n_path", "depth", "n_labels", "digits", "entropy", "n_params", "suffix_seen", "suffix_blocked")
+FEATURES = ("n_chars", "n_host", "n_path", "depth", "n_labels", "digits", "entropy", "n_params", "suffix_seen", "suffix_blocked", "folder_seen", "folder_blocked")
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -43,13 +44,14 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
     return F.coalesce(*found, F.lit(None).cast("int"))
 
 
-def suffix_of(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.regexp_extract(host, r"[^.]+\.[^.]+$|[^.]*$", 0)
+def with_places(urls: DataFrame) -> DataFrame:
+    """Add ``suffix``, the last two labels of the host, and ``folder``, the suffix and the first folder of the path."""
+    suffix = F.regexp_extract("host", r"[^.]+\.[^.]+$|[^.]*$", 0)
+    return urls.withColumn("suffix", suffix).withColumn("folder", F.concat(suffix, F.regexp_extract("path", "^/[^/]*/", 0)))
 
 
 def lexical(urls: DataFrame) -> DataFrame:
-    """Add the features that depend on (url, host, path) alone, and the host's suffix."""
+    """Add the features that depend on (url, host, path) alone, and the places that the URL belongs to."""
     url = F.coalesce("url", F.lit(""))
     query = F.regexp_extract("_u", r"\?([^#]*)", 1)
 
@@ -57,14 +59,13 @@ def lexical(urls: DataFrame) -> DataFrame:
         share = F.lit(1) - F.length(F.replace(F.col("_u"), c, F.lit(""))) / F.length("_u")
         return F.when(c == "", 0.0).otherwise(-share * F.log2(share))
 
-    return (urls.withColumn("_u", url)
+    return (with_places(urls).withColumn("_u", url)
             .withColumn("n_chars", F.length("_u")).withColumn("n_host", F.length("host")).withColumn("n_path", F.length("path"))
             .withColumn("depth", F.regexp_count("path", F.lit("/")))
             .withColumn("n_labels", F.regexp_count("host", F.lit("[^.]+")))
             .withColumn("digits", F.regexp_count("_u", F.lit("[0-9]")) / F.greatest(F.length("_u"), F.lit(1)))
             .withColumn("entropy", F.aggregate(F.array_distinct(F.split("_u", "")), F.lit(0.0), lambda s, c: s + bits(c)))
-            .withColumn("n_params", F.regexp_count(query, F.lit("[^&]+")))
-            .withColumn("suffix", suffix_of(F.col("host"))).drop("_u"))
+            .withColumn("n_params", F.regexp_count(query, F.lit("[^&]+"))).drop("_u"))
 
 
 def judge_urls(scratch: Scratch, urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -83,26 +84,32 @@ def judge_urls(scratch: Scratch, urls: DataFrame, rules: Sequence[tuple[str, str
     ruled = ruled.withColumn("_blocked", blocked).withColumn("rule", name)
 
     labelled = ruled.where("_blocked is not null").select("url", "host", "path", "_blocked")
-    seen = scratch.save(labelled.withColumn("suffix", suffix_of(F.col("host"))).groupBy("suffix", "_blocked").count(), "suffixes")
+    seen = scratch.save(with_places(labelled).groupBy("suffix", "folder", "_blocked").count(), "places")
     counts = {r._blocked: r["n"] for r in seen.groupBy("_blocked").agg(F.sum("count").alias("n")).collect()}
     if len(counts) < 2:
         verdict = F.lit("block" if counts.get(1.0) else "allow")
         return ruled.withColumn("verdict", F.when(F.col("_blocked") == 1, "block").when(F.col("_blocked") == 0, "allow").otherwise(verdict)).drop("_rule", "_blocked")
 
-    # A suffix seen once or never stays near the overall share.
     usual = counts[1.0] / sum(counts.values())
-    n = F.sum("count")
-    suffixes = broadcast_small(seen.groupBy("suffix").agg(
-        F.log1p(n).alias("suffix_seen"), ((F.sum(F.col("_blocked") * F.col("count")) + 5 * usual) / (n + 5)).alias("suffix_blocked")))
-    known = scratch.save(lexical(labelled.distinct().orderBy(F.xxhash64("url"), "url").limit(max_examples)), "examples")
+    places = {name: broadcast_small(scratch.save(seen.groupBy(name).agg(
+        F.sum("count").alias("_n"), F.sum(F.col("_blocked") * F.col("count")).alias("_n_blocked")), name)) for name in ("suffix", "folder")}
+    different = labelled.groupBy("url", "host", "path", "_blocked").agg(F.count("*").alias("_copies"))
+    known = scratch.save(lexical(different.orderBy(F.xxhash64("url"), "url").limit(max_examples)), "examples")
     to_vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
-    def described(rows: DataFrame) -> DataFrame:
-        return to_vector.transform(rows.join(suffixes, "suffix", "left").fillna({"suffix_seen": 0.0, "suffix_blocked": usual}))
-
-    trees = GBTClassifier(labelCol="_blocked", maxIter=20, maxDepth=4, stepSize=0.2, seed=5).fit(described(known))
+    def described(rows: DataFrame, copies: Column) -> DataFrame:
+        """With what the other URLs of each place say; a place with few or none stays near the overall share."""
+        for name, place in places.items():
+            rows = rows.join(place, name, "left").fillna({"_n": 0, "_n_blocked": 0.0})
+            others = F.col("_n") - copies
+            blocked = F.col("_n_blocked") - F.when(copies > 0, copies * F.col("_blocked")).otherwise(0)
+            rows = (rows.withColumn(f"{name}_seen", F.log1p(others)).withColumn(f"{name}_blocked", (blocked + 5 * usual) / (others + 5))
+                    .drop("_n", "_n_blocked"))
+        return to_vector.transform(rows)
+
+    trees = GBTClassifier(labelCol="_blocked", maxIter=20, maxDepth=4, stepSize=0.2, seed=5).fit(described(known, F.col("_copies")))
     packed = ruled.select(F.struct(*own.columns).alias("_own"), "url", "host", "path", "rule", "_blocked")
-    judged = trees.transform(described(lexical(packed)))
+    judged = trees.transform(described(lexical(packed), F.lit(0)))
     verdict = F.when(F.coalesce("_blocked", "prediction") == 1, "block").otherwise("allow")
     return judged.select("_own.*", "host", "path", "rule", verdict.alias("verdict"))
 
