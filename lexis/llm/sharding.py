@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexis.session import new_run_dir
 from lexis.sources.tables import table
 
 #: A prime; at least a hundred slots for each shard keep the shares within one per cent.
@@ -55,16 +56,21 @@ def place(docs: DataFrame, shards: Sequence[str], key: Column, slots: int = SLOT
 
 
 def write_shards(placed: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
-    """Write one folder of Parquet files per shard, straight from the tasks that hold the rows.
+    """Write one folder of Parquet files per shard.
 
-    Nothing is shuffled, so a shard that gets many rows of one key is still
-    written by many tasks.
+    Rows are dealt out by ranges of shard and slot, so a task writes to few
+    shards, and a shard with many rows is written by many tasks.
     """
-    placed.drop("slot").write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
+    (placed.repartitionByRange("shard", "slot").write.option("maxRecordsPerFile", rows_per_file).option("compression", "zstd")
+     .partitionBy("shard").parquet(path))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard of every document by its id; documents without an id spread by their text."""
+    """Write all documents to the folders of their shards and return where each one lies.
+
+    Documents go by their id, those without an id by their text.
+    """
     docs = table(spark, data_dir, "documents")
-    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.col("doc_id"))
-    return place(docs.select("doc_id", key.alias("_key")), SHARDS, F.col("_key")).select("doc_id", "slot", "shard")
+    path = new_run_dir(spark, "shards")
+    write_shards(place(docs, SHARDS, F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.col("doc_id"))), path)
+    return spark.read.parquet(path).select("doc_id", "slot", "shard")
