@@ -8,16 +8,18 @@ these stretches side by side.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lexis.llm.common import Scratch
 from lexis.llm.packing import END, tokenizer_file
+from lexis.llm.words import slices
 from lexis.session import broadcast_small
 from lexis.sources.tables import table
 
@@ -25,41 +27,45 @@ from lexis.sources.tables import table
 LONGEST = 18
 #: Ids between two bit offsets, and ids after which a block is full.
 STRETCH, BLOCK = 256, 1 << 18
+#: Bytes of text that are encoded at a time, and different cuts that a task remembers.
+BATCH, REMEMBERED = 1 << 20, 1 << 19
 
 
-def encode_texts(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, and where each text's ids begin.
+class TextEncoder:
+    """Encodes texts by a tokenizer that lower-cases words and drops white space.
 
-    No token reaches across the place between a character and a space that
-    follows it, so texts are cut there and each different cut is encoded once.
-    Texts with a NUL, which marks the cuts, are encoded whole.
+    No token reaches across white space, nor from an ASCII word to the stop or
+    comma behind it.  So texts are cut there, and each different cut is encoded
+    once and remembered.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    marked = pc.if_else(pc.match_substring(texts, "\0"), texts, pc.replace_substring_regex(texts, r"(\S) ", "\\1\0 "))
-    cuts = pc.split_pattern(marked, "\0")
-    if pc.any(pc.match_substring(texts, "\0")).as_py():
-        cuts = pa.array([[t] if "\0" in t else c for t, c in zip(texts.to_pylist(), cuts.to_pylist())], pa.large_list(pa.large_string()))
-    flat = cuts.flatten().dictionary_encode()
-    words = [e.ids for e in tokenizer.encode_batch_fast(flat.dictionary.to_pylist(), add_special_tokens=False)]
-    size = np.fromiter(map(len, words), np.int64, len(words))
-    ids = np.fromiter((i for w in words for i in w), np.uint32, size.sum())
-    begin = np.r_[0, np.cumsum(size)]
-    which = flat.indices.to_numpy()
-    ends = np.r_[0, np.cumsum(size[which])]
-    at = np.arange(ends[-1]) + np.repeat(begin[which] - ends[:-1], size[which])
-    offsets = cuts.offsets.to_numpy()
-    return ids[at], ends[offsets - offsets[0]]
+
+    CUTS = re.compile(r"[a-z]+(?=[ \n\t\r.,:;?!])|[^ \n\t\r]+")
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of every text; a null text has none."""
+        cuts = []
+        for text in texts:
+            data = text.as_buffer().to_pybytes() if text.is_valid else b""
+            # Special tokens are told apart by case.
+            cuts.append(self.CUTS.findall((data if b"<|" in data else data.lower()).decode()))
+        new = list({cut for some in cuts for cut in some} - self.known.keys())
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, list({cut for some in cuts for cut in some})
+        self.known.update(zip(new, (tuple(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, some)), "<u4") for some in cuts]
 
 
 def tokenise(docs: DataFrame, path: str) -> DataFrame:
     """(doc_id, ids) with the end token; ids are little-endian unsigned 32-bit numbers."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        for b in batches:
-            ids, begin = encode_texts(tokenizer, b.column("text"))
-            rows = [np.r_[ids[s:e], np.uint32(END)].astype("<u4").tobytes() for s, e in zip(begin[:-1], begin[1:])]
+        encoder = TextEncoder(path)
+        for b in slices(batches, "text", BATCH):
+            rows = [np.r_[ids, np.uint32(END)].astype("<u4").tobytes() for ids in encoder.encode(b.column("text"))]
             yield pa.record_batch([b.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids binary")
@@ -215,7 +221,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = Codebook(lengths)
         for b in batches:
-            for r in b.to_pylist():
+            for row in range(b.num_rows):
+                r = b.slice(row, 1).to_pylist()[0]
                 sizes = np.array(r["sizes"])
                 ids = book.decode(r["payload"], np.frombuffer(r["offsets"], "<u4"), int(sizes.sum()))
                 ends = np.cumsum(sizes)
