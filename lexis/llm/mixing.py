@@ -75,9 +75,13 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with its own columns."""
-    own = [F.col(c).alias(f"_{i}") for i, c in enumerate(docs.columns)]
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *own)
-    mixed = mix_sources(Scratch(docs.sparkSession, "mix"), sized).where("copies > 0")
-    return (mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns))))
+    """The mix itself: each document as often as it is taken, with its own columns.
+
+    Only ids and sizes are ranked; the texts wait for the number of copies.
+    Rows that repeat a doc_id within a source, at one size, are taken equally
+    often.
+    """
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"), F.struct("doc_id", "source", word_count(F.col("text")).alias("size")).alias("_key"))
+    copies = mix_sources(Scratch(docs.sparkSession, "mix"), keyed.select("_key.*").distinct()).where("copies > 0")
+    taken = keyed.join(copies.select(F.struct("doc_id", "source", "size").alias("_key"), "copies"), "_key")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")

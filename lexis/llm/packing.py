@@ -9,10 +9,10 @@ does.  The rounded patterns are then filled with the ranked pieces.
 
 from __future__ import annotations
 
-import base64
 import json
 import os
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexis.llm.common import Scratch, add_rank
+from lexis.llm.words import slices
 from lexis.sources.tables import table
 
 #: Tokens in a sequence, and the step to which lengths are rounded up for the patterns.
 SEQUENCE, STEP = 2048, 8
+#: Bytes of text that are encoded at a time.
+BATCH = 1 << 20
 #: Follows each document.
 END = 1
 
@@ -41,41 +44,58 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def load_byte_bpe(path: str):
-    """Encoder for a byte-level BPE file of the tokenizers library, giving the same ids.
+class ByteEncoder:
+    """Encodes texts by a byte-level BPE file of the tokenizers library.
 
-    It runs on tiktoken, which takes a seventh of the time.  Strings of
-    special tokens in a text become these tokens, as in the file's library.
+    Most texts go through tiktoken, which gives the same ids in a seventh of
+    the time; its pattern matcher gives up on very long white space, so such
+    texts go through the file's own library.  Strings of special tokens in a
+    text become these tokens.
     """
-    import tiktoken
 
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    letters = byte_characters()
-    ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(
-        "byte-bpe", pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+", mergeable_ranks=ranks, special_tokens=special)
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        letters = byte_characters()
+        ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.path, self.own = path, None
+        self.number = "<u2" if max([*ranks.values(), *special.values(), END]) < 1 << 16 else "<u4"
+        self.fast = tiktoken.Encoding(
+            "byte-bpe", pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+", mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            if self.own is None:
+                from tokenizers import Tokenizer
+
+                self.own = Tokenizer.from_file(self.path)
+            return self.own.encode(text, add_special_tokens=False).ids
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, most: int = SEQUENCE) -> DataFrame:
-    """Pieces (doc_id, start, length, doc_tokens, ids) of at most ``most`` tokens, in whole texts.
+    """Pieces (doc_id, start, length, doc_tokens, ids_crc32, ids) of at most ``most`` tokens, in whole texts.
 
-    ``ids`` holds little-endian unsigned 32-bit numbers.  A null text is
-    empty: only its end token is left.
+    ``ids`` holds little-endian unsigned numbers, of 16 bits if all ids of the
+    vocabulary fit and of 32 bits otherwise; the checksum is that of 32-bit
+    numbers.  A null text is empty: only its end token is left.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_byte_bpe(tokenizer)
-        for b in batches:
-            for at in range(0, b.num_rows, 256):
-                part = b.slice(at, 256)
-                rows: list[tuple] = []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.array([*encoder.encode(text or "", allowed_special="all"), END], "<u4")
-                    rows += [(doc_id, s, min(most, len(ids) - s), len(ids), ids[s:s + most].tobytes()) for s in range(0, len(ids), most)]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])], ["doc_id", "start", "length", "doc_tokens", "ids"])
+        encoder = ByteEncoder(tokenizer)
+        for b in slices(batches, "text", BATCH):
+            rows: list[tuple] = []
+            for doc_id, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()):
+                ids = np.array([*encoder.encode(text or ""), END], "<u4")
+                for s in range(0, len(ids), most):
+                    piece = ids[s:s + most]
+                    rows.append((doc_id, s, len(piece), len(ids), crc32(piece.tobytes()), piece.astype(encoder.number).tobytes()))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.binary()])], ["doc_id", "start", "length", "doc_tokens", "ids_crc32", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids_crc32 long, ids binary")
 
 
 def best_pattern(sizes: np.ndarray, worth: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -182,15 +202,14 @@ def lay_out(scratch: Scratch, pieces: DataFrame, room: int = SEQUENCE, step: int
     return spread.select("piece", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame]:
-    """Pieces with their ids, and where each piece lies; the two join on ``piece``.
+def pack_documents(scratch: Scratch, pieces: DataFrame) -> DataFrame:
+    """The rows of ``cut_documents`` with sequence_id and offset.
 
-    The ids are stored once and stay where they are until they are needed.
-    Documents that repeat are packed each time.
+    The pieces are stored once; their ids move a single time, to where each
+    piece lies.  Documents that repeat are packed each time.
     """
-    scratch = Scratch(docs.sparkSession, "packing")
-    pieces = scratch.save(cut_documents(docs, tokenizer).withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    return pieces, lay_out(scratch, pieces)
+    pieces = scratch.save(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    return pieces.join(lay_out(scratch, pieces), "piece").drop("piece")
 
 
 def tokenizer_file(name: str) -> str:
@@ -200,12 +219,13 @@ def tokenizer_file(name: str) -> str:
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with a checksum of its ids."""
-    pieces, places = pack_documents(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
-    # The checksum is taken first, so that no ids travel in the join.
-    return pieces.select("piece", "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens").join(places, "piece").drop("piece")
+    pieces = cut_documents(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return pack_documents(Scratch(spark, "packing"), pieces.drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_sequences(docs: DataFrame) -> DataFrame:
-    """Packed pieces with their token ids (little-endian unsigned 32-bit numbers)."""
-    pieces, places = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
-    return pieces.join(places, "piece").select("sequence_id", "offset", "doc_id", "start", "length", "doc_tokens", "ids")
+    """Packed pieces with their token ids (see ``cut_documents``)."""
+    pieces = cut_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return pack_documents(Scratch(docs.sparkSession, "packing"), pieces).select(
+        "sequence_id", "offset", "doc_id", "start", "length", "doc_tokens", "ids")

@@ -48,6 +48,17 @@ def test_mix_meets_targets(spark):
         assert abs(sum(r.copies * r.size for r in v) - v[0].target) <= 400
 
 
+def test_mixed_documents_keep_their_rows(spark):
+    draw = random.Random(3)
+    rows = [(i, " ".join(words(i, draw.randrange(40))), "en", draw.choice(["a", "b", None]), i) for i in range(400)]
+    rows += [(None, "x y", "en", None, 1), (None, None, "en", "a", 2), rows[0], rows[0]]
+    frame = spark.createDataFrame(rows, DOCS).withColumn("copies", F.lit("own"))
+    sizes = [len(r[1].split()) if r[1] else 0 for r in rows]
+    mixed = mixing.mixed_documents(frame).collect()
+    assert {tuple(r)[:5] for r in mixed} <= set(rows) and {r.copies for r in mixed} == {"own"}
+    assert abs(sum(len((r.text or "").split()) for r in mixed) - 1.5 * sum(sizes)) <= 120
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(0)
     x = draw.normal(size=(40, 64))
@@ -156,13 +167,13 @@ def test_groups_equal_all_pairs_compared(spark):
 def test_packed_pieces_give_the_documents_back(spark):
     from tokenizers import Tokenizer
 
-    texts = [" ".join(words(i, 5 + 37 * i % 1500)) for i in range(60)] + [None, "", "<|endoftext|> a  b\n\n c"]
+    texts = [" ".join(words(i, 5 + 37 * i % 1500)) for i in range(60)] + [None, "", "<|endoftext|> a  b\n\n c", " " * 2_000_000 + "x"]
     frame = docs(spark, texts)
     pieces = packing.packed_sequences(frame).collect()
     library = Tokenizer.from_file(packing.tokenizer_file("byte_bpe_50k.json"))
     for i, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
-        assert np.concatenate([np.frombuffer(p.ids, "<u4") for p in own]).tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 1]
+        assert np.concatenate([np.frombuffer(p.ids, "<u2") for p in own]).tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 1]
     ends = {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == ends.get(p.sequence_id, 0)
@@ -188,10 +199,21 @@ def test_shards_are_even_and_stay_put(spark):
     assert placed.count() == 100
 
 
+def test_shards_hold_all_documents(spark, tmp_path):
+    frame = docs(spark, [" ".join(words(i, 5)) for i in range(200)] + [None, ""]).union(docs(spark, ["again", None]))
+    placed = sharding.place(frame, ["a", "b", "c"], F.col("doc_id"))
+    sharding.write_shards(placed, str(tmp_path / "shards"), rows_per_file=10)
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(map(str, back.select(*placed.columns).collect())) == sorted(map(str, placed.collect()))
+    assert back.groupBy("doc_id").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
+
+
 def test_token_files_give_the_ids_back(spark, tmp_path):
     from tokenizers import Tokenizer
 
-    texts = [" ".join(words(i, 400)) for i in range(30)] + [None, "", "a\0 b  c", "Ünï  x"]
+    texts = [" ".join(words(i, 400)) for i in range(30)] + [
+        None, "", "a\0 b  c", "Ünï  x", "Don't STOP, word.com;x !?", "I\u0307 İ e\u0301. E\u0301,n\u0303 ΑΣ Σ.", "<|ENDOFTEXT|> <|endoftext|>, A",
+        "a\u00a0b\u2003c\x1cd\x85e\x0bf", "12,5.x 'S's", ".\u0338=\u0338 a\u0338, fi K K"]
     path = packing.tokenizer_file("word_bpe_49k.json")
     token_files.write_tokens(token_files.tokenise(docs(spark, texts), path), str(tmp_path / "files"))
     library, start = Tokenizer.from_file(path), 0
@@ -226,6 +248,17 @@ def test_urls_are_judged_by_all_that_the_rules_say_of_their_site(spark):
     assert len(got) == 300 and all(r.verdict == ("block" if int(r.host[1:4]) % 2 else "allow") for r in got)
 
 
+def test_urls_of_unknown_sites_are_judged_by_how_they_are_written(spark):
+    draw = random.Random(8)
+    def url(bad, rest):  # every site has one URL, so its suffix says nothing about itself
+        return f"http://{'-'.join(words(draw.random(), 4 if bad else 1))}{draw.randrange(10 ** 6)}.com/{rest}/" + (f"{draw.randrange(10 ** 9)}?a=1&b=2&c=3" if bad else "page")
+    kinds = [draw.random() < 0.3 for _ in range(1500)]
+    urls = [url(bad, "it" if i % 5 == 0 else "de" if bad else "fr") for i, bad in enumerate(kinds)]
+    got = {r.i: r for r in url_filter.judge_urls(Scratch(spark, "test"), spark.createDataFrame(list(enumerate(urls)), "i long, url string")).collect()}
+    hidden = [i for i in got if got[i].rule is None]
+    assert len(hidden) == 300 and sum((got[i].verdict == "block") == kinds[i] for i in hidden) >= 290
+
+
 @pytest.mark.parametrize("run", [
     lambda d, s: quality.keep_good(d, d.selectExpr("doc_id", "1 quality")), lambda d, s: mixing.mixed_documents(d),
     lambda d, s: vector_dedup.near_duplicate_vectors(d.selectExpr("doc_id vec_id", "1 label", "array(1d) embedding")),
