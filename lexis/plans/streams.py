@@ -19,6 +19,7 @@ from lexis.plans import count_nb, incidents, mail, posts, tfidf_nb
 from lexis.session import broadcast_small, new_run_dir
 from lexis.sources import envelopes as env
 from lexis.sources import model_store, store
+from lexis.streaming.feed import score_lines
 from lexis.streaming.ingest import read_records, read_rejects, run_ingest
 
 
@@ -272,11 +273,25 @@ def _save_nb(spark, root, model, kind):
     return model_store.save(spark, root, kind, {"model": model.table()}, classes=classes)
 
 
+def save_posts_model(spark: SparkSession, data_dir: str, root: str) -> int:
+    """Fit TF-IDF Naive Bayes on all labelled posts and save it as a new version under ``root``."""
+    return _save_nb(spark, root, tfidf_nb.fit(posts.examples(spark, data_dir), "post_id"), "tfidf_naive_bayes")
+
+
+def score_line_feed(lines: DataFrame, root: str, model_root: str, interval: str | None = "1 second",
+                    timeout: float | None = None) -> None:
+    """Score a stream of bare text lines (``value``) with the newest model saved under ``model_root``.
+
+    See ``lexis.streaming.feed.score_lines`` for the run's length and its tables.
+    """
+    newest = ScoreHandler(model_root, None, "")
+    score_lines(lines, root, lambda docs: tfidf_nb.predict(newest.model(docs.sparkSession), docs, "rid"), interval, timeout)
+
+
 def stream_score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sentiment stream record with the saved posts TF-IDF Naive Bayes model."""
     root = new_run_dir(spark, "score-posts")
-    train = posts.examples(spark, data_dir)
-    _save_nb(spark, f"{root}/model", tfidf_nb.fit(train, "post_id"), "tfidf_naive_bayes")
+    save_posts_model(spark, data_dir, f"{root}/model")
     run_ingest(spark, lines_path(data_dir), root, [ScoreHandler(f"{root}/model", _sentiment_docs, "predictions")])
     return spark.read.parquet(f"{root}/predictions").drop("batch_id")
 

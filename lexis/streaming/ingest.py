@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lexis.sources import envelopes as env
 from lexis.sources import store
+from lexis.streaming.feed import run_to_end
 
 Handler = Callable[[SparkSession, DataFrame, int, str], None]
 
@@ -57,8 +58,10 @@ class EnvelopeIngest:
         return f"{self.root}/moved"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        if not batch.isEmpty():
+            self.handle(batch, batch_id)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = env.unique_lines(batch)
         moved = None
@@ -114,18 +117,16 @@ def run_ingest(spark: SparkSession, source: str | DataFrame, root: str, handlers
     the columns of ``LINE_SCHEMA``.  With ``interval`` the stream triggers at
     that processing-time interval and runs until ``timeout`` seconds;
     otherwise it processes everything available and stops.  Restarting with
-    the same ``root`` resumes from the checkpoint.
+    the same ``root`` resumes from the checkpoint.  A stream that brought no
+    lines yet is handled as one empty batch, so that all tables exist.
     """
     body = EnvelopeIngest(root, handlers, fail_batch)
     lines = source if isinstance(source, DataFrame) else line_stream(spark, source, files_per_trigger)
     writer = lines.writeStream.foreachBatch(body).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = writer.start()
-    try:
-        query.awaitTermination(timeout if interval else None)
-    finally:
-        if query.isActive:
-            query.stop()
+    run_to_end(writer.start(), timeout if interval else None)
+    if not store.exists(spark, body.records_table):
+        body.handle(spark.createDataFrame([], env.LINE_SCHEMA), -1)
 
 
 def _at_earliest_delivery(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
