@@ -408,8 +408,10 @@ def _online_linear(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
 
     root = new_run_dir(spark, f"online-{rule}")
     run_ingest(spark, lines_path(data_dir), root, [OnlineLinearHandler(rule)])
-    stored = model_store.load(spark, f"{root}/{rule}_state")
     docs = _labelled(sentiment(read_records(spark, root).drop("batch_id")), (0, 4))
+    stored = model_store.load(spark, f"{root}/{rule}_state")
+    if stored is None:
+        return spark.createDataFrame([], "line_id bigint, position int, label bigint, prediction bigint")
     pred = predict_ovr(unit_counts(docs, "rid"), docs.select("rid", "label"), stored.tables["weights"], "rid")
     return docs.select("rid", "line_id", "position", "label").join(pred, "rid").drop("rid")
 
@@ -448,9 +450,9 @@ def stream_linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
     from lexis.plans import linear_jobs
 
     root = new_run_dir(spark, "score-linear")
-    _, model, train, _, x_train, _ = linear_jobs.training_features(spark, data_dir)
-    weights = linear_jobs.svm_model(x_train, train, model.idf, "post_id", [0, 4])
-    model_store.save(spark, f"{root}/model", "linear_svm", {"weights": weights, "idf": model.idf.select("term", "idf")},
+    _, idf, train, _, x_train, _ = linear_jobs.training_features(spark, data_dir)
+    weights = linear_jobs.svm_model(x_train, train, "post_id")
+    model_store.save(spark, f"{root}/model", "linear_svm", {"weights": weights, "idf": idf.select("term", "idf")},
                      classes=[0, 4])
     run_ingest(spark, lines_path(data_dir), root, [LinearScoreHandler(f"{root}/model")])
     return spark.read.parquet(f"{root}/predictions").drop("batch_id")
