@@ -21,6 +21,7 @@ from lexis.sources import envelopes as env
 from lexis.sources import model_store, store
 from lexis.streaming.feed import score_lines
 from lexis.streaming.ingest import read_records, read_rejects, run_ingest
+from lexis.streaming.minutes import MinuteCounts
 
 
 def lines_path(data_dir: str) -> str:
@@ -218,11 +219,12 @@ class ScoreHandler:
     The model is reloaded only when a newer version appears.
     """
 
-    def __init__(self, model_root: str, prepare, output: str, with_report: bool = True):
+    def __init__(self, model_root: str, prepare, output: str, with_report: bool = True, carry: tuple[str, ...] = ()):
         self.model_root = model_root
         self.prepare = prepare
         self.output = output
         self.with_report = with_report
+        self.carry = carry
         self._version = None
         self._model = None
 
@@ -241,8 +243,8 @@ class ScoreHandler:
         if docs is None:
             return
         pred = tfidf_nb.predict(self.model(spark), docs, "rid")
-        out = docs.select("rid", "line_id", "position", "label").join(pred, "rid") \
-            .select("line_id", "position", "label", "prediction")
+        out = docs.select("rid", "line_id", "position", "label", *self.carry).join(pred, "rid") \
+            .select("line_id", "position", "label", "prediction", *self.carry)
         store.write_batch(out, f"{root}/{self.output}", batch_id)
         if self.with_report:
             scored = spark.read.parquet(f"{root}/{self.output}/batch_id={batch_id}").where(F.col("label").isNotNull())
@@ -296,6 +298,16 @@ def stream_score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/predictions").drop("batch_id")
 
 
+def stream_window_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records by minute of arrival and predicted label, published while the stream runs and corrected by late records."""
+    root = new_run_dir(spark, "minute-counts")
+    save_posts_model(spark, data_dir, f"{root}/model")
+    minutes = MinuteCounts("predictions")
+    score = ScoreHandler(f"{root}/model", sentiment, "predictions", carry=("received_at",))
+    run_ingest(spark, lines_path(data_dir), root, [score, minutes])
+    return minutes.counts(spark, root)
+
+
 def spam_stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score spam-topic stream records with a TF-IDF Naive Bayes model trained on the e-mails."""
     root = new_run_dir(spark, "score-spam")
