@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,8 +20,13 @@ class Scratch:
     nothing reads them any more.
     """
 
+    #: Where new objects put themselves down, inside ``noted``.
+    notes: list[Scratch] | None = None
+
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.folder, self.paths = spark, new_run_dir(spark, name), {}
+        if Scratch.notes is not None:
+            Scratch.notes.append(self)
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{len(self.paths)}-{name}"
@@ -33,6 +40,25 @@ class Scratch:
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def noted() -> Iterator[list[Scratch]]:
+    """A list of the scratch tables that operators open inside; their results read them later, when they run."""
+    Scratch.notes, before = [], Scratch.notes
+    try:
+        yield Scratch.notes
+    finally:
+        Scratch.notes = before
+
+
+def release(opened: list[Scratch], reader: DataFrame | None = None) -> None:
+    """Delete all tables of ``opened``, but for folders that ``reader`` still reads."""
+    files = reader.inputFiles() if reader is not None else []
+    for scratch in opened:
+        if not any(scratch.folder in f for f in files):
+            scratch.drop(*scratch.paths)
+    opened.clear()
+
+
 def add_rank(scratch: Scratch, df: DataFrame, group: list[str], order: list[str], name: str = "ranked") -> DataFrame:
     """Add ``rank``: each row's position from 0 within its group, in the given order.
 
