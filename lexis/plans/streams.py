@@ -19,6 +19,7 @@ from lexis.plans import count_nb, incidents, mail, posts, tfidf_nb
 from lexis.session import broadcast_small, new_run_dir
 from lexis.sources import envelopes as env
 from lexis.sources import model_store, store
+from lexis.streaming.daily import DailyQuality, read_quality
 from lexis.streaming.feed import score_lines
 from lexis.streaming.ingest import read_records, read_rejects, run_ingest
 from lexis.streaming.minutes import MinuteCounts
@@ -211,6 +212,13 @@ def stream_nb_train_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb_state_table(final.tables["terms"], final.tables["docs"])
 
 
+def stream_prequential_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality on each day of the sentiment stream, predicted by Naive Bayes from all earlier days."""
+    root = new_run_dir(spark, "daily-quality")
+    run_ingest(spark, lines_path(data_dir), root, [DailyQuality(lambda records: _labelled(sentiment(records)))])
+    return read_quality(spark, root)
+
+
 # ---------------------------------------------------------------- scoring with saved models
 
 class ScoreHandler:

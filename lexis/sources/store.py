@@ -70,3 +70,9 @@ def read_batches(spark: SparkSession, table: str, schema: str | None = None) ->
     if not any(d.startswith("batch_id=") for d in list_dirs(spark, table)):
         return None
     return spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
+
+
+def last_batch(spark: SparkSession, table: str, below: int | None = None) -> int | None:
+    """The newest micro-batch of a table, or the newest one before ``below``; None if there is none."""
+    found = [int(d.removeprefix("batch_id=")) for d in list_dirs(spark, table) if d.startswith("batch_id=")]
+    return max((n for n in found if below is None or n < below), default=None)

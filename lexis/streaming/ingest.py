@@ -17,6 +17,7 @@ re-runs at most the last one, and step 3 makes that re-run harmless.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,9 +139,16 @@ def _at_earliest_delivery(spark: SparkSession, root: str, rows: DataFrame) -> Da
     return rows.join(first, "line_id", "left").withColumn("received_at", F.least("received_at", "_first")).select(*rows.columns)
 
 
-def read_records(spark: SparkSession, root: str) -> DataFrame:
-    """All decoded records of an ingest root."""
-    return _at_earliest_delivery(spark, root, spark.read.parquet(f"{root}/records"))
+def read_records(spark: SparkSession, root: str, since: dt.date | None = None) -> DataFrame:
+    """All decoded records of an ingest root.
+
+    ``since`` leaves out files and records that only hold arrivals before that
+    day; a record that an earlier delivery moves before it may remain.
+    """
+    records = spark.read.parquet(f"{root}/records")
+    if since is not None:
+        records = records.where(F.col("received_at") >= F.lit(since).cast("timestamp"))
+    return _at_earliest_delivery(spark, root, records)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
