@@ -1,11 +1,9 @@
-"""Hash functions: the seeded split hash and feature-hashing buckets."""
+"""The seeded hash that splits tables by row id."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def split_hash(seed: int, id_col: Column | str) -> Column:
@@ -17,68 +15,3 @@ def split_hash(seed: int, id_col: Column | str) -> Column:
     col = F.col(id_col) if isinstance(id_col, str) else id_col
     digest = F.md5(F.concat(F.lit(f"{seed}:"), col.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-
-
-_C1, _C2, _MASK = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-
-
-def _mix(k: int) -> int:
-    k = (k * _C1) & _MASK
-    k = ((k << 15) | (k >> 17)) & _MASK
-    return (k * _C2) & _MASK
-
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Standard MurmurHash3 (x86, 32-bit) of ``data``, as a signed integer.
-
-    This is the hash Spark ML's HashingTF applies to a term's UTF-8 bytes.
-    """
-    h = seed & _MASK
-    end = len(data) - len(data) % 4
-    for i in range(0, end, 4):
-        h ^= _mix(int.from_bytes(data[i:i + 4], "little"))
-        h = ((h << 13) | (h >> 19)) & _MASK
-        h = (h * 5 + 0xE6546B64) & _MASK
-    tail = data[end:]
-    if tail:
-        h ^= _mix(int.from_bytes(tail, "little"))
-    h ^= len(data)
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-def term_bucket(term: str, num_buckets: int) -> int:
-    """Non-negative remainder of the term's hash modulo ``num_buckets``."""
-    return murmur3_32(term.encode("utf-8")) % num_buckets
-
-
-def bucket_udf(num_buckets: int):
-    """Vectorised UDF mapping an array of tokens to their hash buckets.
-
-    Each Arrow batch hashes its distinct tokens once, so the Python cost is
-    proportional to the batch's vocabulary, not to its token count.
-    """
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def buckets(tokens: pd.Series) -> pd.Series:
-        cache: dict[str, int] = {}
-
-        def one(arr):
-            if arr is None:
-                return []
-            out = []
-            for tok in arr:
-                b = cache.get(tok)
-                if b is None:
-                    b = term_bucket(tok, num_buckets)
-                    cache[tok] = b
-                out.append(b)
-            return out
-
-        return tokens.map(one)
-
-    return buckets

@@ -15,9 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexis.operators.vectors import sparse_entries
+from lexis.session import new_run_dir
+
 
 def term_counts(docs: DataFrame, id_col: str, tokens: Column, keys: Sequence[str] = (),
                 carry: Sequence[str] = ()) -> DataFrame:
@@ -113,9 +117,12 @@ def pruned_vocabulary(counts: DataFrame, min_doc_freq: int, max_size: int,
 
 def hashed_counts(docs: DataFrame, id_col: str, tokens: Column, num_buckets: int,
                   keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """(keys, id, carry..., term=bucket INT, count) of tokens in hash buckets."""
-    from lexis.functions.hashing import bucket_udf
+    """(keys, id, carry..., term=bucket INT, count) of tokens in hash buckets, by Spark ML's HashingTF.
 
-    keys, carry = list(keys), list(carry)
-    with_buckets = docs.select(*keys, id_col, *carry, bucket_udf(num_buckets)(tokens).alias("_b"))
-    return term_counts(with_buckets, id_col, F.col("_b"), keys, carry)
+    Ids are unique within their keys.  The hashed rows are stored once.
+    """
+    kept = [*keys, id_col, *carry]
+    hashed = HashingTF(inputCol="_tokens", outputCol="_v", numFeatures=num_buckets).transform(docs.select(*kept, tokens.alias("_tokens"))).drop("_tokens")
+    path = new_run_dir(docs.sparkSession, "hashed")
+    hashed.write.parquet(path)
+    return sparse_entries(path, hashed, "_v").select(*kept, F.col("place").alias("term"), F.col("value").cast("long").alias("count"))

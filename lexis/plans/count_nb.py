@@ -58,7 +58,7 @@ def hashed_tfidf_fit_predict(examples: DataFrame, id_col: str, seed: int = 10, t
     tokens = tx.custom_stopword_tokens("text") if tokens is None else tokens
     rows = split_rows(examples, id_col, seed, train_share, keys)
     slim = materialize(rows.select(*keys, id_col, "label", "split"), "split")
-    counts = materialize(hashed_counts(rows, id_col, tokens, num_buckets, keys, carry=["split"]), "hashed")
+    counts = hashed_counts(rows, id_col, tokens, num_buckets, keys, carry=["split"])
     train = slim.where(F.col("split") == "train")
     test = slim.where(F.col("split") == "test")
     idf = min_df_idf(counts.where(F.col("split") == "train"), train, min_doc_freq, keys)

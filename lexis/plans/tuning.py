@@ -20,6 +20,7 @@ from lexis.functions import text as tx
 from lexis.functions.hashing import split_hash
 from lexis.operators import metrics
 from lexis.operators.sampling import hash_split
+from lexis.operators.vectors import sparse_entries
 from lexis.plans import posts
 from lexis.session import materialize, new_run_dir
 
@@ -27,8 +28,6 @@ from lexis.session import materialize, new_run_dir
 BUCKETS, SMOOTHINGS, FOLDS, SEED, TRAIN_SHARE = (1_000, 10_000), (0.1, 1.0, 10.0), 5, 10, 0.8
 #: Buckets in fewer documents have no weight.
 LEAST_DOCS = 4
-#: A sparse vector as Parquet stores it.
-PLAIN_VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
 def token_stages() -> list:
@@ -55,13 +54,9 @@ def hashed_terms(docs: DataFrame, buckets: tuple[int, ...]) -> DataFrame:
     tokens, rest = Pipeline(stages=token_stages()).fit(docs).transform(docs), [c for c in docs.columns if c != "text"]
     path = new_run_dir(docs.sparkSession, "hashed")
     for b in buckets:
-        HashingTF(inputCol="tokens", outputCol="v", numFeatures=b).transform(tokens) \
-            .select(*rest, F.lit(b).alias("buckets"), "v").write.mode("append").parquet(path)
-    # Read back with the vectors' inner columns, which have no functions of their own.
-    schema = ", ".join([*(f"{c} {t}" for c, t in docs.dtypes if c in rest), "buckets int", f"v {PLAIN_VECTOR}"])
-    plain = docs.sparkSession.read.schema(schema).parquet(path)
-    return plain.select(*rest, "buckets", F.explode(F.arrays_zip("v.indices", "v.values")).alias("t")) \
-        .select(*rest, "buckets", F.col("t.indices").alias("bucket"), F.col("t.values").alias("count"))
+        hashed = HashingTF(inputCol="tokens", outputCol="v", numFeatures=b).transform(tokens).select(*rest, F.lit(b).alias("buckets"), "v")
+        hashed.write.mode("append").parquet(path)
+    return sparse_entries(path, hashed, "v").withColumnsRenamed({"place": "bucket", "value": "count"})
 
 
 def cross_validate(train: DataFrame, buckets: tuple[int, ...] = BUCKETS, smoothings: tuple[float, ...] = SMOOTHINGS) -> DataFrame:

@@ -1,26 +1,14 @@
 from pyspark.sql import functions as F
 
 from lexis.functions import text as tx
-from lexis.functions.hashing import murmur3_32, term_bucket
+from lexis.operators.features import hashed_counts
 
 
-def test_bucket_golden_values():
-    # Buckets of Spark ML's HashingTF with 10,000 features.
-    assert term_bucket("good", 10000) == 6168
-    assert term_bucket("love", 10000) == 6240
-    assert term_bucket("bad", 10000) == 7956
-    assert term_bucket("happy", 10000) == 5347
-    assert term_bucket("café", 10000) == 8061
-
-
-def test_murmur_matches_hashing_tf(spark):
-    from pyspark.ml.feature import HashingTF
-
-    terms = ["a", "ab", "abc", "abcd", "abcde", "straße", "日本語", "x" * 37]
-    df = spark.createDataFrame([(i, [t]) for i, t in enumerate(terms)], "i int, tokens array<string>")
-    out = HashingTF(inputCol="tokens", outputCol="v", numFeatures=1 << 20).transform(df).collect()
-    for row in out:
-        assert row.v.indices[0] == murmur3_32(terms[row.i].encode()) % (1 << 20)
+def test_hashed_counts_golden_values(spark):
+    docs = spark.createDataFrame([(1, ["good", "love", "good", "café"], "a"), (2, [], "b"), (3, None, "c")], "id int, t array<string>, part string")
+    found = hashed_counts(docs, "id", F.coalesce("t", F.array().cast("array<string>")), 10_000, carry=["part"])
+    assert found.dtypes == [("id", "int"), ("part", "string"), ("term", "int"), ("count", "bigint")]
+    assert {tuple(r) for r in found.collect()} == {(1, "a", 6168, 2), (1, "a", 6240, 1), (1, "a", 8061, 1)}
 
 
 def test_split_hash_golden(spark):
