@@ -6,7 +6,8 @@ value and hardly ever anywhere else, whoever reads the word can tell the value.
 The corpus shows how strongly: the pointwise mutual information of word and
 value, over the information of the value itself, is 1 when the word always
 gives the value away and 0 when it says nothing.  Words above a threshold are
-removed with the value.
+removed wherever they stand.  Names out of an e-mail address have a lower
+threshold, in the texts with that address.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 SUPPORT = 3
 #: Share of a value's information above which a word discloses it.
 DISCLOSED = 0.8
+#: The same for a name that is part of an e-mail address and stands in the text with it.
+OWN_DISCLOSED = 0.5
 #: What words are made of.
 LETTERS = r"\p{L}\p{M}\p{N}"
 #: Scripts that set no spaces between words.  There, every run of so many letters counts as a word.
@@ -133,68 +136,73 @@ def words_of(text: Column) -> Column:
     return F.filter(F.array_distinct(F.when(text.rlike(UNSPACED), F.concat(words, runs)).otherwise(words)), lambda w: w != "")
 
 
-def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT, threshold: float = DISCLOSED) -> DataFrame:
-    """(value, terms): words that give a value away, from all texts.
+def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT, threshold: float = DISCLOSED, own: float = OWN_DISCLOSED) -> DataFrame:
+    """(key, terms): the words to remove from each text because they give a value away.
 
     ``texts`` has (key, text), where key stands for a text, so copies count
-    once; ``found`` has (key, text, spans) of the texts with personal data.  A
-    word must stand in at least ``support`` different texts with the value,
-    anywhere outside personal data.
+    once; ``found`` has (key, text, spans) of the texts with personal data.
+    Only words outside personal data count.
+
+    * A word that passes ``threshold`` is removed from every text.  It must stand
+      in at least ``support`` different texts with the value: any two letters
+      share rare words by chance.
+    * A name out of an e-mail address needs no such proof, so a single text is
+      enough.  If it passes ``own``, it is removed from the texts with the address.
     """
     scratch = Scratch(found.sparkSession, "disclosed")
     total = texts.agg(F.countDistinct("key")).first()[0]
     sights = found.select("key", F.explode("spans.value").alias("value")).distinct()
     # Values of the same texts share their words, so they are counted as one.
-    values = scratch.save(sights.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor("key").alias("among")).where(F.col("n_value") >= support), "values")
-    held = scratch.save(sights.join(broadcast_small(values), "value").select("key", "n_value", "among").distinct(), "held")
+    values = scratch.save(sights.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor("key").alias("among")), "values")
+    often = values.where(F.col("n_value") >= support)
+    held = scratch.save(sights.join(broadcast_small(often), "value").select("key", "n_value", "among").distinct(), "held")
 
     # A word in more texts than this passes for no value, even if it stands in every text with it.
     most = F.col("n_value") * F.pow(total / F.col("n_value"), F.lit(1 - threshold)) * (1 + 1e-9)
     words = scratch.save(
-        found.join(broadcast_small(held.select("key").distinct()), "key", "left_semi")
-        .select("key", F.explode(words_of(replace_spans(F.col("text"), F.col("spans"), lambda kind: F.lit(" ")))).alias("term")).distinct(), "words")
-    rare = words.groupBy("term").agg(F.count("*").alias("n_here")).where(F.col("n_here") >= support)
-    rare = rare.join(F.broadcast(values.agg(F.max(most).alias("most"))), F.col("n_here") <= F.col("most")).drop("most")
+        found.select("key", F.explode(words_of(replace_spans(F.col("text"), F.col("spans"), lambda kind: F.lit(" ")))).alias("term")).distinct(), "words")
+    rare = words.join(broadcast_small(held.select("key").distinct()), "key", "left_semi") \
+        .groupBy("term").agg(F.count("*").alias("n_here")).where(F.col("n_here") >= support)
+    rare = rare.join(F.broadcast(often.agg(F.max(most).alias("most"))), F.col("n_here") <= F.col("most")).drop("most")
     together = (held.join(words.join(rare, "term"), "key").where(F.col("n_here") <= most)
                 .groupBy("n_value", "among", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support))
 
-    def disclosed(pairs: DataFrame, among: DataFrame) -> DataFrame:
-        """The pairs whose word gives the value away, going by the texts in ``among``."""
-        known = broadcast_small(pairs.select("term").distinct())
-        terms = (among.select("key", F.explode(words_of(F.col("text"))).alias("term")).join(known, "term", "left_semi")
-                 .groupBy("term").agg(F.countDistinct("key").alias("n_term")))
+    names = F.regexp_extract_all(F.lower(F.substring_index("value", "@", 1)), F.lit("([a-z]{2,})"), F.lit(1))
+    named = sights.where(F.col("value").contains("@")).select("key", "value", F.explode(F.array_distinct(names)).alias("term"))
+    named = scratch.save(named.join(words, ["key", "term"]).join(values, "value"), "named")
+    pairs = together.withColumn("least", F.lit(threshold)).unionByName(
+        named.groupBy("n_value", "among", "value", "term").agg(F.count("*").alias("n_both")).drop("value").withColumn("least", F.lit(own)))
+
+    def disclosed(pairs: DataFrame, places: DataFrame) -> DataFrame:
+        """The pairs whose word gives the value away, going by the texts of ``places`` (key, term)."""
         shared = F.log(F.col("n_both") * total / (F.col("n_value") * F.col("n_term")))
-        return pairs.join(terms, "term").where(shared >= threshold * F.log(total / F.col("n_value"))).drop("n_term")
+        counted = places.groupBy("term").agg(F.count("*").alias("n_term"))
+        return pairs.join(counted, "term").where(shared >= F.col("least") * F.log(total / F.col("n_value")) - 1e-9).drop("n_term")
 
     # More texts only make a word more common.  So words that are too common in
     # the texts with personal data are settled before all texts are counted.
-    pairs = scratch.save(disclosed(scratch.save(together, "pairs"), found), "likely")
-    terms = disclosed(pairs, texts).groupBy("n_value", "among").agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    return values.join(terms, ["n_value", "among"]).select("value", "terms")
+    pairs = scratch.save(disclosed(scratch.save(pairs, "pairs"), words), "likely")
+    known = broadcast_small(pairs.select("term").distinct())
+    places = scratch.save(texts.select("key", F.explode(words_of(F.col("text"))).alias("term")).join(known, "term", "left_semi").distinct(), "places")
+    told = scratch.save(disclosed(pairs, places), "told")
+    everywhere = places.join(told.where(F.col("least") == threshold).select("term").distinct(), "term", "left_semi").select("key", "term")
+    beside = named.join(told.where(F.col("least") == own), ["n_value", "among", "term"], "left_semi").select("key", "term")
+    return everywhere.union(beside).groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
-def find_disclosures(scratch: Scratch, docs: DataFrame, whole: bool = True) -> DataFrame:
+def find_disclosures(scratch: Scratch, docs: DataFrame) -> DataFrame:
     """Add ``spans`` (personal data by kind, then place) and ``term_spans`` to rows with ``text``.
 
-    Null texts count as empty.  A word is only marked in texts that hold the
-    value it gives away, so texts without personal data have no spans.  Rows
-    that repeat are treated alike.  Columns of these names are replaced.
-    ``whole=False`` leaves texts without personal data out of the result (as
-    nulls), which saves storing them when only the spans are wanted.
+    Null texts count as empty.  Rows that repeat are treated alike.  Columns of
+    these names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    found = (docs.drop("spans", "term_spans", "_row", "_key", "_terms")
-             .withColumn("spans", F.concat(*(find_personal(text, kind) for kind in PATTERNS)))
-             .withColumn("_key", F.xxhash64(text)).withColumn("_row", F.monotonically_increasing_id()))
-    if not whole:
-        found = found.withColumn("text", F.when(F.size("spans") > 0, F.col("text")))
-    found = scratch.save(found, "personal")
-    sighted = found.where(F.size("spans") > 0).select("_row", F.col("_key").alias("key"), "spans", "text")
-    terms = scratch.save(disclosing_terms(sighted, docs.select(F.xxhash64(text).alias("key"), text.alias("text"))), "terms")
-    by_row = (sighted.select("_row", F.explode("spans.value").alias("value")).join(broadcast_small(terms), "value")
-              .groupBy("_row").agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("_terms")))
-    return (found.join(broadcast_small(scratch.save(by_row, "row-terms")), "_row", "left")
-            .withColumn("term_spans", find_terms(text, F.col("_terms"))).drop("_row", "_terms", "_key"))
+    found = scratch.save(docs.drop("spans", "term_spans", "_key", "_terms").withColumn("_key", F.xxhash64(text))
+                         .withColumn("spans", F.concat(*(find_personal(text, kind) for kind in PATTERNS))), "personal")
+    texts = found.select(F.col("_key").alias("key"), text.alias("text"), "spans")
+    terms = scratch.save(disclosing_terms(texts.where(F.size("spans") > 0), texts.drop("spans")), "terms")
+    return (found.join(broadcast_small(terms.select(F.col("key").alias("_key"), F.col("terms").alias("_terms"))), "_key", "left")
+            .withColumn("term_spans", find_terms(text, F.col("_terms"))).drop("_terms", "_key"))
 
 
 def written(spans: Column) -> Column:
@@ -205,7 +213,7 @@ def written(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document holds of each kind, and where; words that give a value away come last."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    found = find_disclosures(Scratch(spark, "privacy"), docs, whole=False)
+    found = find_disclosures(Scratch(spark, "privacy"), docs)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -223,8 +231,9 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     found = find_disclosures(Scratch(docs.sparkSession, "privacy"), docs.select("text", *own))
     # All places come from the text as it was: a label put in first could break up the value around it.
     text = replace_spans(F.col("text"), F.concat("spans", "term_spans"), lambda kind: F.when(kind == "term", "<WORD>").otherwise(F.concat(F.lit("<"), F.upper(kind), F.lit(">"))))
-    found = found.withColumn("_clean", F.when(F.size("spans") > 0, text).otherwise(F.col("text")))
-    new = {"text": F.col("_clean"), "n_chars": F.when(F.size("spans") > 0, F.length("_clean").cast("long"))}
+    changed = F.size("spans") + F.size("term_spans") > 0
+    found = found.withColumn("_clean", F.when(changed, text).otherwise(F.col("text")))
+    new = {"text": F.col("_clean"), "n_chars": F.when(changed, F.length("_clean").cast("long"))}
     columns = [F.col(f"_{i}") for i in range(len(docs.columns))]
     return found.select(*(
         (new["text"] if c == "text" else F.coalesce(new["n_chars"], columns[i]) if c == "n_chars" else columns[i]).alias(c)

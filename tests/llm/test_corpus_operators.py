@@ -134,6 +134,34 @@ def test_words_far_from_a_value_and_short_names_disclose_it(spark):
     assert not any(found[i].term_spans for i in range(4, len(texts)))
 
 
+def test_disclosing_words_equal_a_plain_count(spark):
+    # Invented names and addresses.  "farm" and "ann" are told by one text, "mole" by four; "bo" is too common.
+    texts = [f"Farm of Ann and bo: ann.farm.bo@x.example.org {' '.join(words(1, 20))}"]
+    texts += [f"mole {' '.join(words(i, 20))} +1 555 010 9999" for i in range(2, 6)] + ["a mole without a number"]
+    texts += [f"{'bo ' * (i % 2)}{' '.join(words(i, 20))}" for i in range(10, 110)]
+    email, phone, word = re.compile(r"[a-z.]+@[a-z.]+"), re.compile(r"\+[0-9 ]+"), re.compile(r"[a-z0-9]+")
+    whole = [set(word.findall(t.lower())) for t in texts]
+    outside = [set(word.findall(phone.sub(" ", email.sub(" ", t.lower())))) for t in texts]
+    inside = [set(email.findall(t)) | set(phone.findall(t)) for t in texts]
+    marked, total = [set() for _ in texts], len(texts)
+    for value in set().union(*inside):
+        held = [i for i in range(total) if value in inside[i]]
+        for w in set().union(*(outside[i] for i in held)):
+            both, all_with = sum(w in outside[i] for i in held), sum(w in t for t in whole)
+            share = math.log(both * total / len(held) / all_with) / math.log(total / len(held))
+            if both >= 3 and share >= 0.8:
+                places = range(total)
+            elif "@" in value and w in re.findall("[a-z]+", value.split("@")[0]) and share >= 0.5:
+                places = held
+            else:
+                continue
+            for i in places:
+                marked[i] |= {w} & whole[i]
+    found = {r.doc_id: {s.value.lower() for s in r.term_spans} for r in privacy.find_disclosures(Scratch(spark, "test"), docs(spark, texts)).collect()}
+    assert found == dict(enumerate(marked))
+    assert marked[0] == {"farm", "ann"} and marked[5] == {"mole"}
+
+
 def test_near_copies_form_groups(spark):
     base = words(1, 400)
     edited = base[:200] + ["changed"] + base[201:]
