@@ -179,11 +179,18 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT,
         counted = places.groupBy("term").agg(F.count("*").alias("n_term"))
         return pairs.join(counted, "term").where(shared >= F.col("least") * F.log(total / F.col("n_value")) - 1e-9).drop("n_term")
 
+    def places_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+        """The (key, term) of ``rows`` whose word is one of the pairs'."""
+        return rows.join(broadcast_small(pairs.select("term").distinct()), "term", "left_semi").distinct()
+
     # More texts only make a word more common.  So words that are too common in
-    # the texts with personal data are settled before all texts are counted.
+    # the texts with personal data are settled first, then those that are too
+    # common in an eighth of all texts, and few are left to look for in all.
+    everything = texts.select("key", F.explode(words_of(F.col("text"))).alias("term"))
+    part = texts.where(F.pmod("key", F.lit(8)) == 0).select("key", F.explode(words_of(F.col("text"))).alias("term"))
     pairs = scratch.save(disclosed(scratch.save(pairs, "pairs"), words), "likely")
-    known = broadcast_small(pairs.select("term").distinct())
-    places = scratch.save(texts.select("key", F.explode(words_of(F.col("text"))).alias("term")).join(known, "term", "left_semi").distinct(), "places")
+    pairs = scratch.save(disclosed(pairs, places_of(pairs, words.select("key", "term").union(part))), "likelier")
+    places = scratch.save(places_of(pairs, everything).select("key", "term"), "places")
     told = scratch.save(disclosed(pairs, places), "told")
     everywhere = places.join(told.where(F.col("least") == threshold).select("term").distinct(), "term", "left_semi").select("key", "term")
     beside = named.join(told.where(F.col("least") == own), ["n_value", "among", "term"], "left_semi").select("key", "term")
