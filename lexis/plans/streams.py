@@ -36,14 +36,29 @@ def sentiment(records: DataFrame) -> DataFrame:
         .withColumn("rid", F.concat_ws(":", F.col("line_id").cast("string"), F.col("position").cast("string")))
 
 
+def batches_of(spark: SparkSession, root: str, seconds: DataFrame, batch_id: int) -> list[int]:
+    """Micro-batches up to this one whose records may lie in one of the ``seconds`` (batch_start).
+
+    A record that an earlier delivery moved stays with the micro-batch that
+    brought it, which is found by the second that it had then.
+    """
+    moved = store.read_batches(spark, f"{root}/moved")
+    if moved is not None:
+        lines = moved.groupBy("line_id").agg(F.date_trunc("second", F.min("received_at")).alias("batch_start"),
+                                             F.date_trunc("second", F.max("known_at")).alias("brought"))
+        seconds = seconds.union(lines.join(seconds, "batch_start", "left_semi").select("brought"))
+    held = spark.read.parquet(f"{root}/touched").where(F.col("batch_id") < batch_id).join(seconds, "batch_start", "left_semi")
+    return [*(r.batch_id for r in held.select("batch_id").distinct().collect()), batch_id]
+
+
 def touched_seconds(spark: SparkSession, new: DataFrame, batch_id: int, root: str) -> DataFrame:
     """All sentiment records (this and earlier micro-batches) of the seconds this batch touched.
 
     A second is touched by a new record in it, or by a record that an earlier
     delivery moves into or out of it.  The touched seconds are written down,
-    so that ``latest_seconds`` can tell which results still hold.
+    so that ``latest_seconds`` can tell which results still hold, and so that
+    only the micro-batches that share a second with this one are read.
     """
-    everything = sentiment(read_records(spark, root).where(F.col("batch_id") <= batch_id).drop("batch_id"))
     seconds = sentiment(new).select("batch_start")
     moved = store.read_batches(spark, f"{root}/moved")
     if moved is not None:
@@ -51,7 +66,9 @@ def touched_seconds(spark: SparkSession, new: DataFrame, batch_id: int, root: st
         for column in ("received_at", "known_at"):
             seconds = seconds.union(now.select(F.date_trunc("second", column)))
     store.write_batch(seconds.distinct(), f"{root}/touched", batch_id)
-    return everything.join(spark.read.parquet(f"{root}/touched/batch_id={batch_id}"), "batch_start", "left_semi")
+    touched = spark.read.parquet(f"{root}/touched/batch_id={batch_id}")
+    records = read_records(spark, root, batches=batches_of(spark, root, touched, batch_id)).drop("batch_id")
+    return sentiment(records).join(touched, "batch_start", "left_semi")
 
 
 def latest_seconds(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -4,8 +4,9 @@ The stream is read with a fixed schema and handled in ``foreachBatch``:
 
 1. lines repeated inside the micro-batch keep their earliest delivery;
 2. lines already committed by an earlier micro-batch are dropped (join with
-   the committed line index); where such a replay was received earlier than
-   the line before it, its time is noted, and readers of the tables see it;
+   the index of committed lines near them); where such a replay was received
+   earlier than the line before it, its time is noted, and readers of the
+   tables see it;
 3. decoded records and rejected lines are written to the partition of this
    micro-batch, replacing whatever an interrupted earlier attempt left;
 4. downstream handlers run on the new records;
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lexis.sources import envelopes as env
 from lexis.sources import store
+from lexis.streaming import seen
 from lexis.streaming.feed import run_to_end
 
 Handler = Callable[[SparkSession, DataFrame, int, str], None]
@@ -66,12 +68,11 @@ class EnvelopeIngest:
         spark = batch.sparkSession
         lines = env.unique_lines(batch)
         moved = None
-        committed = store.read_batches(spark, self.lines_table)
-        if committed is not None:
-            earlier = committed.where(F.col("batch_id") < batch_id).groupBy("line_id").agg(F.min("received_at").alias("known_at"))
-            seen = lines.join(earlier, "line_id", "left")
-            lines = seen.where(F.col("known_at").isNull()).drop("known_at")
-            moved = seen.where(F.col("received_at") < F.col("known_at")).select("line_id", "received_at", "known_at")
+        earlier = seen.committed_near(spark, self.lines_table, batch, batch_id)
+        if earlier is not None:
+            matched = lines.join(earlier, "line_id", "left")
+            lines = matched.where(F.col("known_at").isNull()).drop("known_at")
+            moved = matched.where(F.col("received_at") < F.col("known_at")).select("line_id", "received_at", "known_at")
         lines = lines.persist()
         try:
             store.write_batch(env.records(lines), self.records_table, batch_id)
@@ -86,7 +87,7 @@ class EnvelopeIngest:
             new_records = spark.read.parquet(f"{self.records_table}/batch_id={batch_id}")
             for handler in self.handlers:
                 handler(spark, new_records, batch_id, self.root)
-            store.write_batch(index, self.lines_table, batch_id)
+            seen.commit(index, self.lines_table, batch_id)
         finally:
             lines.unpersist()
 
@@ -139,13 +140,15 @@ def _at_earliest_delivery(spark: SparkSession, root: str, rows: DataFrame) -> Da
     return rows.join(first, "line_id", "left").withColumn("received_at", F.least("received_at", "_first")).select(*rows.columns)
 
 
-def read_records(spark: SparkSession, root: str, since: dt.date | None = None) -> DataFrame:
-    """All decoded records of an ingest root.
+def read_records(spark: SparkSession, root: str, since: dt.date | None = None, batches: Sequence[int] | None = None) -> DataFrame:
+    """All decoded records of an ingest root, or those that the named micro-batches brought.
 
     ``since`` leaves out files and records that only hold arrivals before that
     day; a record that an earlier delivery moves before it may remain.
     """
-    records = spark.read.parquet(f"{root}/records")
+    table = f"{root}/records"
+    paths = [table] if batches is None else [f"{table}/batch_id={n}" for n in batches]
+    records = spark.read.option("basePath", table).parquet(*paths)
     if since is not None:
         records = records.where(F.col("received_at") >= F.lit(since).cast("timestamp"))
     return _at_earliest_delivery(spark, root, records)

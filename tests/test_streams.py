@@ -9,6 +9,7 @@ import pytest
 from lexis.plans import streams
 from lexis.sources import envelopes as env
 from lexis.sources import store
+from lexis.streaming import seen
 from lexis.streaming.ingest import read_records, read_rejects, run_ingest
 
 
@@ -78,3 +79,28 @@ def test_any_streaming_frame_can_be_the_source(spark, folder, tmp_path):
     frame = spark.readStream.schema(env.LINE_SCHEMA).parquet(folder).where("line_id <> 7")
     run_ingest(spark, frame, root)
     assert [n for n, _ in seconds(read_records(spark, root))] == [1, 2, 4, 5, 6]
+
+
+def test_a_batch_reads_only_what_it_touches(spark, folder, tmp_path):
+    root, read = str(tmp_path / "touched"), {}
+
+    def note(session, new, batch_id, where):
+        files = streams.touched_seconds(session, new, batch_id, where).inputFiles()
+        read[batch_id] = {int(f.split("records/batch_id=")[1].split("/")[0]) for f in files if "/records/" in f}
+
+    run_ingest(spark, folder, root, [note])
+    first, second, third = sorted(read)
+    # The second batch moves line 1 out of second 9, the third brings lines to seconds 3 and 9.
+    assert read == {first: {first}, second: {first, second}, third: {first, second, third}}
+    alone = spark.createDataFrame([(at(20),)], "batch_start timestamp")
+    assert streams.batches_of(spark, root, alone, third + 1) == [second, third + 1]
+
+    far = 1 << seen.RANGE_BITS
+    index = str(tmp_path / "index")
+    for batch_id, line_id in enumerate((5, far + 5, 2 * far + 5, 5)):
+        seen.commit(spark.createDataFrame([(line_id, at(20 - batch_id))], "line_id long, received_at timestamp"), index, batch_id)
+    lines = spark.createDataFrame([(5,), (7,)], "line_id long")
+    found = seen.committed_near(spark, index, lines, before=3)
+    assert [(r.line_id, r.known_at) for r in found.collect()] == [(5, at(20))]
+    assert all("/range=0/" in f for f in found.inputFiles())
+    assert seen.committed_near(spark, index, spark.createDataFrame([(9 * far,)], "line_id long"), before=3) is None
