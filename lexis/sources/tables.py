@@ -63,25 +63,26 @@ def mail_examples(emails: DataFrame) -> DataFrame:
     )
 
 
-def incident_examples(incidents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Distinct incident rows with a category; document is the description.
+def distinct_incidents(incidents: DataFrame) -> DataFrame:
+    """Incident rows without copies, each with an ``example_id`` (STRING).
 
-    Several offence rows can share one incident_id, so the example key is
-    (incident_id, row) where row numbers the distinct rows of an incident.
-    Columns: incident_id, example_id (STRING), label, text, and those named in ``carry``.
+    Several offence rows can share one incident_id, so the id is made of the
+    incident and the row's own content.
     """
     cols = ["incident_id", "reported_at", "category", "descript", "day_of_week",
             "district", "resolution", "address", "lon", "lat"]
-    distinct = incidents.select(*cols).where(F.col("category").isNotNull()).dropDuplicates(cols)
-    # A stable id per distinct row, built from its own content.
     content = F.sha2(F.to_json(F.struct(*cols)), 256)
-    return distinct.select(
-        "incident_id",
-        F.concat_ws(":", F.col("incident_id").cast("string"), content).alias("example_id"),
-        F.col("category").alias("label"),
-        F.col("descript").alias("text"),
-        *carry,
-    )
+    return incidents.select(*cols).dropDuplicates(cols) \
+        .withColumn("example_id", F.concat_ws(":", F.col("incident_id").cast("string"), content))
+
+
+def incident_examples(incidents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Distinct incident rows with a category; document is the description.
+
+    Columns: incident_id, example_id, label, text, and those named in ``carry``.
+    """
+    return distinct_incidents(incidents.where(F.col("category").isNotNull())) \
+        .select("incident_id", "example_id", F.col("category").alias("label"), F.col("descript").alias("text"), *carry)
 
 
 def valid_images(pixel_images: DataFrame) -> DataFrame:
