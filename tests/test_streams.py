@@ -10,7 +10,7 @@ from lexis.plans import streams
 from lexis.sources import envelopes as env
 from lexis.sources import store
 from lexis.streaming import seen
-from lexis.streaming.ingest import read_records, read_rejects, run_ingest
+from lexis.streaming.ingest import line_stream, read_records, read_rejects, run_ingest
 
 
 def at(second):
@@ -74,6 +74,13 @@ def test_each_second_has_one_model_and_the_last_one_predicts(spark, folder, tmp_
     assert found == {4: (4, 4), 5: (0, 0)}
 
 
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, folder, tmp_path):
+    root = str(tmp_path / "backlog")
+    run_ingest(spark, line_stream(spark, folder), root)
+    assert len(store.list_dirs(spark, f"{root}/records")) == 1
+    assert seconds(read_records(spark, root)) == [(1, 3), (2, 9), (4, 20), (5, 20), (6, 3), (7, 9)]
+
+
 def test_any_streaming_frame_can_be_the_source(spark, folder, tmp_path):
     root = str(tmp_path / "frame")
     frame = spark.readStream.schema(env.LINE_SCHEMA).parquet(folder).where("line_id <> 7")
