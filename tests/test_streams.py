@@ -68,8 +68,10 @@ def test_results_of_a_second_follow_its_records(spark, folder, tmp_path):
 def test_each_second_has_one_model_and_the_last_one_predicts(spark, folder, tmp_path):
     root = str(tmp_path / "replace")
     run_ingest(spark, folder, root, [streams._train_replace_handler])
-    versions = [d for d in store.list_dirs(spark, f"{root}/pa_models") if d.startswith("version=")]
-    assert len(versions) == 3
+    versions = streams.latest_seconds(spark, root, "pa_models").select("batch_start").distinct().collect()
+    assert sorted(r.batch_start.second for r in versions) == [3, 9, 20]
+    # The folders follow the micro-batches with lines, however many seconds these hold.
+    assert len(store.list_dirs(spark, f"{root}/pa_models")) == 3
     found = {r.line_id: (r.label, r.prediction) for r in streams.last_second_predictions(spark, root).collect()}
     assert found == {4: (4, 4), 5: (0, 0)}
 
