@@ -49,7 +49,8 @@ def fit(features: DataFrame, examples: DataFrame, vocabulary: DataFrame, id_col:
         tie: str = "label", num_features: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit multinomial Naive Bayes.
 
-    features: (keys, id, term, value) of training documents.
+    features: (keys, id, term, value) of training documents; with their label as one more
+        column, they need not be joined with the examples.
     examples: (keys, id, label) of all training documents (also those without terms).
     vocabulary: (keys, term) - one row per model term.
     num_features: V in the smoothing denominator; default the vocabulary size.
@@ -58,7 +59,7 @@ def fit(features: DataFrame, examples: DataFrame, vocabulary: DataFrame, id_col:
     including terms never seen with that label.
     """
     keys = list(keys)
-    labelled = features.join(examples.select(*keys, id_col, "label"), keys + [id_col])
+    labelled = features if "label" in features.columns else features.join(examples.select(*keys, id_col, "label"), keys + [id_col])
     sums = labelled.groupBy(*keys, "label", "term").agg(F.sum("value").alias("s"))
     classes = class_table(examples, keys, prior, tie)
     vocab = vocabulary.select(*keys, "term").distinct()

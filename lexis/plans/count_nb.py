@@ -58,15 +58,15 @@ def hashed_tfidf_fit_predict(examples: DataFrame, id_col: str, seed: int = 10, t
     tokens = tx.custom_stopword_tokens("text") if tokens is None else tokens
     rows = split_rows(examples, id_col, seed, train_share, keys)
     slim = materialize(rows.select(*keys, id_col, "label", "split"), "split")
-    counts = hashed_counts(rows, id_col, tokens, num_buckets, keys, carry=["split"])
+    counts = hashed_counts(rows, id_col, tokens, num_buckets, keys, carry=["split", "label"])
     train = slim.where(F.col("split") == "train")
     test = slim.where(F.col("split") == "test")
     idf = min_df_idf(counts.where(F.col("split") == "train"), train, min_doc_freq, keys)
-    weights = idf_weighted(counts, idf, id_col, keys, carry=["split"]).withColumnRenamed("weight", "value")
+    weights = idf_weighted(counts, idf, id_col, keys, carry=["split", "label"]).withColumnRenamed("weight", "value")
     model, classes = nb.fit(weights.where(F.col("split") == "train"), train, idf, id_col, keys,
                             alpha=1.0, prior="smoothed", tie="frequency", num_features=num_buckets)
     model, classes = materialize(model, "model"), materialize(classes, "classes")
-    pred = nb.predict(weights.where(F.col("split") == "test"), test, model, classes, id_col, keys)
+    pred = nb.predict(weights.where(F.col("split") == "test").drop("label"), test, model, classes, id_col, keys)
     return slim, pred
 
 
@@ -85,14 +85,14 @@ def vocabulary_counts_fit(examples: DataFrame, id_col: str, seed: int, train_sha
     keys = list(keys)
     rows = split_rows(examples, id_col, seed, train_share, keys)
     slim = materialize(rows.select(*keys, id_col, "label", "split"), "split")
-    counts = materialize(term_counts(rows, id_col, tokens, keys, carry=["split"]), "counts")
+    counts = materialize(term_counts(rows, id_col, tokens, keys, carry=["split", "label"]), "counts")
     train = slim.where(F.col("split") == "train")
     vocab = materialize(pruned_vocabulary(counts.where(F.col("split") == "train"), min_doc_freq, max_size, keys)
                         .select(*keys, F.col("token").alias("term")), "vocab")
     feats = counts.join(vocab, keys + ["term"]).withColumn("value", F.col("count").cast("double"))
     model, classes = nb.fit(feats.where(F.col("split") == "train"), train, vocab, id_col, keys,
                             alpha=1.0, prior="smoothed", tie="frequency")
-    return slim, feats, materialize(model, "model"), materialize(classes, "classes")
+    return slim, feats.drop("label"), materialize(model, "model"), materialize(classes, "classes")
 
 
 def bow_nb_predictions(examples: DataFrame, id_col: str, seed: int, train_share: float, tokens: Column,

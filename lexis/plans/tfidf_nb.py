@@ -53,9 +53,9 @@ def fit(train: DataFrame, id_col: str, tokens: Column | None = None, keys: Seque
     # model tables are computed once and stored, so later steps and scoring
     # plans start from them instead of repeating the tokenisation.
     labels = materialize(train.select(*keys, id_col, "label"), "labels")
-    counts = materialize(term_counts(train, id_col, tokens, keys), "counts")
+    counts = materialize(term_counts(train, id_col, tokens, keys, carry=["label"]), "counts")
     idf = materialize(smooth_idf(counts, labels, keys), "idf")
-    weights = l2_normalized_tfidf(counts, idf, id_col, keys).withColumnRenamed("weight", "value")
+    weights = l2_normalized_tfidf(counts, idf, id_col, keys, carry=["label"]).withColumnRenamed("weight", "value")
     log_prob, classes = nb.fit(weights, labels, idf, id_col, keys, alpha=alpha, prior="empirical", tie=tie)
     return TfidfNBModel(idf=idf, classes=materialize(classes, "classes"), log_prob=materialize(log_prob, "model"),
                         keys=tuple(keys))

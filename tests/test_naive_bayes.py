@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import close_rows, duck
 from lexis.operators import metrics
+from lexis.operators import naive_bayes as nb
 from lexis.plans import posts, posts_sql, tfidf_nb
 
 # Four made-up labelled posts and three test texts.
@@ -75,3 +76,11 @@ def test_holdout_exact_and_independent_of_partitioning(spark):
     g = holdout(df.withColumn("g", F.col("pid") % 3), "pid", 42, 0.2, by=["g"])
     counts = {r.g: r["count"] for r in g.where("is_test").groupBy("g").count().collect()}
     assert counts == {0: math.ceil(0.2 * 335), 1: math.ceil(0.2 * 334), 2: math.ceil(0.2 * 334)}
+
+
+def test_features_that_carry_their_label_give_the_same_model(spark):
+    rows = [(1, 4, "good", 2.0), (1, 4, "plot", 1.0), (2, 0, "bad", 1.0), (3, 0, "plot", 0.5)]
+    carried = spark.createDataFrame(rows, "id long, label long, term string, value double")
+    examples = carried.select("id", "label").distinct()
+    found = [nb.fit(f, examples, carried.select("term"), "id")[0].collect() for f in (carried, carried.drop("label"))]
+    assert len(found[0]) == 6 and {tuple(r) for r in found[0]} == {tuple(r) for r in found[1]}
