@@ -10,7 +10,7 @@ from lexis.plans import streams
 from lexis.sources import envelopes as env
 from lexis.sources import store
 from lexis.streaming import seen
-from lexis.streaming.ingest import line_stream, read_records, read_rejects, run_ingest
+from lexis.streaming.ingest import EnvelopeIngest, line_stream, read_records, read_rejects, run_ingest
 
 
 def at(second):
@@ -113,3 +113,19 @@ def test_a_batch_reads_only_what_it_touches(spark, folder, tmp_path):
     assert [(r.line_id, r.known_at) for r in found.collect()] == [(5, at(20))]
     assert all("/range=0/" in f for f in found.inputFiles())
     assert seen.committed_near(spark, index, spark.createDataFrame([(9 * far,)], "line_id long"), before=3) is None
+
+
+def test_a_micro_batch_reads_its_source_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    values = ['{"0":{"tweet":"one"}}', "no envelope", None]  # made up for the test
+    lines = spark.createDataFrame([(n, "sentiment", dt.datetime(2024, 1, 1), v) for n, v in enumerate(values)], env.LINE_SCHEMA)
+    body = EnvelopeIngest(str(tmp_path))
+    body(lines.mapInArrow(counted, lines.schema), 0)
+    assert read.value == len(values)
+    assert read_records(spark, str(tmp_path)).count() == 1 and read_rejects(spark, str(tmp_path)).count() == 2
