@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from lexis.functions import text as tx
 from lexis.operators import metrics, naive_bayes
-from lexis.session import broadcast_small
+from lexis.operators.features import term_counts
+from lexis.session import broadcast_small, materialize
 from lexis.sources import store
 from lexis.streaming.ingest import read_records
 
@@ -130,9 +131,11 @@ class DailyQuality:
         again = self.by_day(read_records(spark, root, since=redo).where(F.col("batch_id") <= batch_id)).where(F.col("day") >= redo)
         due = added.where(F.col("day") < redo).unionByName(again).persist()
         try:
-            words = due.select("day", "rid", F.explode(F.concat(F.array(F.lit(RECORD)), tx.words("text"))).alias("term"))
-            model, classes = models_by_day(self.learned(spark, batch_id, root), words.select("day", "term").distinct())
-            counted = words.where(F.col("term") != RECORD).groupBy("day", "rid", "term").agg(F.count("*").alias("value"))
+            terms = F.explode(F.concat(F.array(F.lit(RECORD)), F.array_distinct(tx.words("text")))).alias("term")
+            # Both tables are needed in several places of the models, and would be built from the texts for each of them.
+            asked = materialize(due.select("day", terms).distinct(), "asked")
+            model, classes = models_by_day(materialize(self.learned(spark, batch_id, root), "learned"), asked)
+            counted = term_counts(due, "rid", tx.words("text"), ["day"]).withColumnRenamed("count", "value")
             predicted = naive_bayes.predict(counted, due, model, classes, "rid", keys=["day"])
             pairs = metrics.confusion(due.join(predicted, ["day", "rid"], "left"), keys=["day"])
             last = store.last_batch(spark, f"{root}/{PREDICTIONS}", batch_id)
