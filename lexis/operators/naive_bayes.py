@@ -88,16 +88,23 @@ def fit(features: DataFrame, examples: DataFrame, vocabulary: DataFrame, id_col:
 
 
 def class_scores(features: DataFrame, examples: DataFrame, model: DataFrame, classes: DataFrame,
-                 id_col: str, keys: Sequence[str] = ()) -> DataFrame:
+                 id_col: str, keys: Sequence[str] = (), unit: bool = False) -> DataFrame:
     """(keys, id, label, tie, score): the log score of every example for every label.
 
     features: (keys, id, term, value) of the documents to score (unknown terms
     contribute nothing).  examples: (keys, id) of every document to score; a
-    document without known terms is scored by the class priors alone.
+    document without known terms is scored by the class priors alone.  With
+    ``unit`` the values of a document are scaled to unit length.  That takes no
+    pass of its own, as the model holds every known term for every label.
     """
     keys = list(keys)
-    partial = features.join(model, keys + ["term"]) \
-        .groupBy(*keys, id_col, "label").agg(F.sum(F.col("value") * F.col("log_prob")).alias("dot"))
+    dot = F.sum(F.col("value") * F.col("log_prob"))
+    if unit:
+        length = F.sqrt(F.sum(F.col("value") * F.col("value")))
+        dot = F.when(length > 0, dot / length)
+    # A small model goes to the documents, so that a document's terms are summed where they are.
+    partial = features.join(model if keys else broadcast_small(model), keys + ["term"]) \
+        .groupBy(*keys, id_col, "label").agg(dot.alias("dot"))
     base = examples.select(*keys, id_col).join(
         classes.select(*keys, "label", "log_prior", "tie"), keys) if keys else \
         examples.select(id_col).crossJoin(broadcast_small(classes.select("label", "log_prior", "tie")))
@@ -106,14 +113,14 @@ def class_scores(features: DataFrame, examples: DataFrame, model: DataFrame, cla
 
 
 def predict(features: DataFrame, examples: DataFrame, model: DataFrame, classes: DataFrame,
-            id_col: str, keys: Sequence[str] = ()) -> DataFrame:
+            id_col: str, keys: Sequence[str] = (), unit: bool = False) -> DataFrame:
     """Best label of each document; returns (keys, id, prediction, score), one row per example.
 
     Takes what ``class_scores`` takes.  Scores are compared rounded to 9
     decimals; ties go to the smaller ``tie``.
     """
     keys = list(keys)
-    scored = class_scores(features, examples, model, classes, id_col, keys)
+    scored = class_scores(features, examples, model, classes, id_col, keys, unit)
     best = F.max(F.struct(F.round("score", 9).alias("r"), (-F.col("tie")).alias("t"),
                           F.col("score").alias("score"), F.col("label").alias("label")))
     return scored.groupBy(*keys, id_col).agg(best.alias("b")) \

@@ -84,3 +84,10 @@ def test_features_that_carry_their_label_give_the_same_model(spark):
     examples = carried.select("id", "label").distinct()
     found = [nb.fit(f, examples, carried.select("term"), "id")[0].collect() for f in (carried, carried.drop("label"))]
     assert len(found[0]) == 6 and {tuple(r) for r in found[0]} == {tuple(r) for r in found[1]}
+
+
+def test_words_of_a_text_are_scored_where_they_are(spark):
+    model = tfidf_nb.fit(spark.createDataFrame(TRAIN, "id long, label long, text string"), "id")
+    pred = tfidf_nb.predict(model, spark.createDataFrame(TEST, "id long, label long, text string"), "id")
+    plan = pred._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(term" not in plan and "Window" not in plan
